@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.layout import Layout, run_layout
-from pitwall.plans import dominance, employees, marts, standings
-from pitwall.plans.tables import delivered, processed_view, read_table
-from pitwall.sources.sinks import write_presentation_folder, write_presentation_table
+from pitwall.plans import dominance, employees, laps, marts, quality, results_analytics, standings
+from pitwall.plans.processed import clean_results
+from pitwall.plans.tables import RACING_TABLES, delivered, processed_view, read_table
+from pitwall.sources.sinks import write_presentation_folder, write_presentation_table, write_processed
 
 MART_FEEDS = ("results", "races", "circuits", "drivers", "constructors")
 
@@ -174,3 +175,132 @@ def nth_highest_salary(spark: SparkSession, source_dir: str, n: int = 2) -> Data
 
 def department_salary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return employees.department_salary_stats(read_table(spark, source_dir, "employees"))
+
+
+# Result, lap, pit-stop and qualifying analyses over the delivered tables.
+
+def constructor_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.constructor_reliability(*delivered(spark, source_dir, "results", "races"))
+
+
+def race_winning_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.race_winning_margin(read_table(spark, source_dir, "results"))
+
+
+def nationality_wins_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.nationality_wins_by_decade(
+        *delivered(spark, source_dir, "results", "races", "drivers"))
+
+
+def grid_vs_finish(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.grid_vs_finish(*delivered(spark, source_dir, "results", "races"))
+
+
+def finish_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.finish_status_breakdown(*delivered(spark, source_dir, "results", "races"))
+
+
+def driver_age_at_first_win(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.driver_age_at_first_win(
+        *delivered(spark, source_dir, "results", "races", "drivers"))
+
+
+def driver_career_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.driver_career_summary(
+        *delivered(spark, source_dir, "results", "races", "drivers"))
+
+
+def constructor_driver_lineups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.constructor_driver_lineups(
+        *delivered(spark, source_dir, "results", "races"))
+
+
+def teammate_head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.teammate_head_to_head(*delivered(spark, source_dir, "results", "races"))
+
+
+def qualifying_vs_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.qualifying_vs_grid(
+        *delivered(spark, source_dir, "results", "qualifying"))
+
+
+def approx_distinct_drivers_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.approx_distinct_drivers_per_year(
+        *delivered(spark, source_dir, "results", "races"))
+
+
+def circuits_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.circuits_by_country(*delivered(spark, source_dir, "races", "circuits"))
+
+
+def season_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.season_calendar(*delivered(spark, source_dir, "races", "circuits"))
+
+
+def fastest_lap_per_race(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.fastest_lap_per_race(read_table(spark, source_dir, "lap_times"))
+
+
+def circuit_lap_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.circuit_lap_records(*delivered(spark, source_dir, "lap_times", "races"))
+
+
+def driver_season_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.driver_season_pace(*delivered(spark, source_dir, "lap_times", "races"))
+
+
+def laps_led(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.laps_led(read_table(spark, source_dir, "lap_times"))
+
+
+def position_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.position_changes(read_table(spark, source_dir, "lap_times"))
+
+
+def lap_time_outliers(spark: SparkSession, source_dir: str, factor: float = 1.5) -> DataFrame:
+    return laps.lap_time_outliers(read_table(spark, source_dir, "lap_times"), factor)
+
+
+def lap_time_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.lap_time_consistency(read_table(spark, source_dir, "lap_times"))
+
+
+def approx_lap_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.approx_lap_time_percentiles(*delivered(spark, source_dir, "lap_times", "races"))
+
+
+def stint_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.stint_lengths(*delivered(spark, source_dir, "pit_stops", "lap_times"))
+
+
+def pit_stop_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.pit_stop_summary(read_table(spark, source_dir, "pit_stops"))
+
+
+def team_pit_stop_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.team_pit_stop_ranking(*delivered(spark, source_dir, "pit_stops", "results", "races"))
+
+
+def qualifying_best_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.qualifying_best_times(read_table(spark, source_dir, "qualifying"))
+
+
+# Data quality.
+
+def feed_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = dict(zip(RACING_TABLES, delivered(spark, source_dir, *RACING_TABLES)))
+    return quality.feed_quality_report(tables)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ("results", "lap_times", "pit_stops")
+    return quality.late_arrivals(dict(zip(names, delivered(spark, source_dir, *names))))
+
+
+def results_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write loadable results to the processed table and the rest to a quarantine table."""
+    layout = run_layout(spark, "results_quarantine")
+    good, bad = quality.quarantine_split(
+        *delivered(spark, source_dir, "results", "races", "drivers", "constructors"))
+    write_processed(spark, clean_results(good), layout, "results", ["race_id"])
+    return write_processed(spark, bad, layout, "results_quarantine")
