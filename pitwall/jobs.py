@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.layout import Layout, run_layout
-from pitwall.plans import dominance, employees, laps, marts, quality, results_analytics, standings
+from pitwall.plans import (deliveries, dominance, employees, laps, marts, quality,
+                           results_analytics, standings)
 from pitwall.plans.processed import clean_results
 from pitwall.plans.tables import RACING_TABLES, delivered, processed_view, read_table
 from pitwall.sources.sinks import write_presentation_folder, write_presentation_table, write_processed
@@ -304,3 +305,29 @@ def results_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
         *delivered(spark, source_dir, "results", "races", "drivers", "constructors"))
     write_processed(spark, clean_results(good), layout, "results", ["race_id"])
     return write_processed(spark, bad, layout, "results_quarantine")
+
+
+# Delivery-by-delivery loads and the driver dimension.
+
+def results_merge_deliveries(spark: SparkSession, source_dir: str,
+                             until: str | None = None) -> DataFrame:
+    layout = run_layout(spark, "results_merge_deliveries")
+    return deliveries.merge_results_deliveries(spark, read_table(spark, source_dir, "results"),
+                                               layout, until)
+
+
+def lap_times_incremental_load(spark: SparkSession, source_dir: str,
+                               until: str | None = None) -> DataFrame:
+    layout = run_layout(spark, "lap_times_incremental_load")
+    return deliveries.load_lap_deliveries(spark, read_table(spark, source_dir, "lap_times"),
+                                          layout, until)
+
+
+def drivers_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.drivers_current(read_table(spark, source_dir, "drivers"))
+
+
+def driver_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = run_layout(spark, "driver_history_versions")
+    history = deliveries.driver_history(read_table(spark, source_dir, "drivers"))
+    return write_processed(spark, history, layout, "driver_history")
