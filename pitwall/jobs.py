@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.layout import Layout, run_layout
-from pitwall.plans import (deliveries, dominance, employees, laps, marts, quality,
+from pitwall.plans import (deliveries, dominance, employees, laps, marts, quality, ratings,
                            results_analytics, standings)
 from pitwall.plans.processed import clean_results
 from pitwall.plans.tables import RACING_TABLES, delivered, processed_view, read_table
@@ -331,3 +331,7 @@ def driver_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = run_layout(spark, "driver_history_versions")
     history = deliveries.driver_history(read_table(spark, source_dir, "drivers"))
     return write_processed(spark, history, layout, "driver_history")
+
+
+def beat_graph_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.beat_graph_pagerank(read_table(spark, source_dir, "results"))
