@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.layout import Layout, run_layout
+from pitwall.layout import Layout, run_layout, storage_root
 from pitwall.plans import (deliveries, dominance, employees, laps, marts, quality, ratings,
                            results_analytics, standings)
 from pitwall.plans.processed import clean_results
+from pitwall.session import checkpoint_dir
 from pitwall.plans.tables import RACING_TABLES, delivered, processed_view, read_table
 from pitwall.sources.sinks import write_presentation_folder, write_presentation_table, write_processed
 
@@ -334,4 +335,6 @@ def driver_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def beat_graph_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of drivers; uses the session's checkpoint folder, else one under the root."""
+    checkpoint_dir(spark, fallback=f"{storage_root(spark)}/_checkpoints")
     return ratings.beat_graph_pagerank(read_table(spark, source_dir, "results"))
