@@ -18,6 +18,19 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None,
+              spread: list[str] | None = None) -> DataFrame:
+    """Rows of one output partition gathered in few tasks before a partitioned write.
+
+    Without this every task writes a file into every partition it holds rows
+    for. ``spread`` adds columns to the hash so that one large partition (a
+    bulk delivery) is still written by many tasks.
+    """
+    if not partition_by:
+        return df
+    return df.repartition(*partition_by, *(spread or []))
+
+
 def sink_table_overwrite(df: DataFrame, name: str, path: str, table_format: str = "parquet",
                          partition_by: list[str] | None = None) -> None:
     """Replace a catalog table in full, files at ``path``.
@@ -25,7 +38,8 @@ def sink_table_overwrite(df: DataFrame, name: str, path: str, table_format: str
     With ``partition_by`` every partition is replaced, so partitions that are
     absent from the new data disappear.
     """
-    writer = df.write.mode("overwrite").format(table_format).option("path", path)
+    writer = clustered(df, partition_by).write.mode("overwrite").format(table_format).option(
+        "path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
