@@ -338,3 +338,11 @@ def beat_graph_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of drivers; uses the session's checkpoint folder, else one under the root."""
     checkpoint_dir(spark, fallback=f"{storage_root(spark)}/_checkpoints")
     return ratings.beat_graph_pagerank(read_table(spark, source_dir, "results"))
+
+
+def driver_points_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results_analytics.driver_points_share(*delivered(spark, source_dir, "results", "races"))
+
+
+def pit_stop_position_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    return laps.pit_stop_position_delta(*delivered(spark, source_dir, "pit_stops", "lap_times"))

@@ -268,3 +268,32 @@ agg AS (SELECT ra.year AS race_year, t.constructorId AS constructor_id, count(*)
         WHERE s.seconds IS NOT NULL GROUP BY ALL)
 SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY median_seconds) AS INT) AS rank FROM agg
 """
+
+
+def pit_stop_position_delta(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Running position on the lap before and the lap after each stop.
+
+    ``places_gained`` is before minus after (negative when places were lost);
+    NULL when either lap is missing.
+    """
+    stops = distinct_stops(pit_stops).select("raceId", "driverId", "stop", "lap")
+    laps = _laps(lap_times, "position").select("raceId", "driverId", "lap", "position")
+    before = laps.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"),
+                         F.col("position").alias("position_before"))
+    after = laps.select("raceId", "driverId", (F.col("lap") - 1).alias("lap"),
+                        F.col("position").alias("position_after"))
+    rows = (stops.join(before, ["raceId", "driverId", "lap"], "left")
+            .join(after, ["raceId", "driverId", "lap"], "left"))
+    return rows.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+                       "stop", "lap", "position_before", "position_after",
+                       (F.col("position_before") - F.col("position_after")).alias("places_gained"))
+
+
+PIT_STOP_POSITION_DELTA_SQL = f"""WITH {_LAPS}, {_STOPS}
+SELECT s.raceId AS race_id, s.driverId AS driver_id, s.stop, s.lap,
+       b.position AS position_before, a.position AS position_after,
+       b.position - a.position AS places_gained
+FROM stops s
+LEFT JOIN laps b ON b.raceId = s.raceId AND b.driverId = s.driverId AND b.lap = s.lap - 1
+LEFT JOIN laps a ON a.raceId = s.raceId AND a.driverId = s.driverId AND a.lap = s.lap + 1
+"""

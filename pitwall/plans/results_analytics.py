@@ -310,3 +310,26 @@ FROM cur_races ra LEFT JOIN cur_circuits c ON ra.circuitId = c.circuitId
 ORDER BY race_year, round, race_id
 """
 
+
+
+def driver_points_share(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's share of the team's season points (NULL when the team scored none)."""
+    rows = _with_year(results, races, "constructorId", "driverId", "points")
+    per_driver = rows.groupBy("race_year", F.col("constructorId").alias("constructor_id"),
+                              F.col("driverId").alias("driver_id")).agg(
+        F.sum(F.col("points").cast("double")).alias("points"))
+    team = per_driver.groupBy("race_year", "constructor_id").agg(
+        F.sum("points").alias("team_points"))
+    return per_driver.join(team, ["race_year", "constructor_id"]).withColumn(
+        "share", F.when(F.col("team_points") > 0, F.col("points") / F.col("team_points")))
+
+
+DRIVER_POINTS_SHARE_SQL = f"""{_W},
+d AS (SELECT ra.year AS race_year, r.constructorId AS constructor_id, r.driverId AS driver_id,
+             sum(CAST(r.points AS DOUBLE)) AS points FROM {_RY} GROUP BY ALL)
+SELECT race_year, constructor_id, driver_id, points,
+       sum(points) OVER (PARTITION BY race_year, constructor_id) AS team_points,
+       CASE WHEN sum(points) OVER (PARTITION BY race_year, constructor_id) > 0
+            THEN points / sum(points) OVER (PARTITION BY race_year, constructor_id) END AS share
+FROM d
+"""
