@@ -135,7 +135,9 @@ def current_results(results: DataFrame) -> DataFrame:
 
 
 def current_races(races: DataFrame) -> DataFrame:
-    return current_by(races, "raceId")
+    """One row per race: delivered rows equal in ``raceId`` are copies, so a
+    hash-based ``distinct`` suffices (no ordering of versions is needed)."""
+    return races.distinct()
 
 
 def current_drivers(drivers: DataFrame) -> DataFrame:
@@ -151,13 +153,17 @@ def current_circuits(circuits: DataFrame) -> DataFrame:
 
 
 def distinct_laps(lap_times: DataFrame) -> DataFrame:
-    """One lap row per (raceId, driverId, lap), from its latest delivery."""
-    return current_by(lap_times, "raceId", "driverId", "lap")
+    """One lap row per (raceId, driverId, lap).
+
+    Delivered lap rows equal in that key are copies, so ``distinct`` (a hash
+    aggregate, combined map-side) is enough.
+    """
+    return lap_times.distinct()
 
 
 def distinct_stops(pit_stops: DataFrame) -> DataFrame:
-    """One stop row per (raceId, driverId, stop), from its latest delivery."""
-    return current_by(pit_stops, "raceId", "driverId", "stop")
+    """One stop row per (raceId, driverId, stop); rows equal in that key are copies."""
+    return pit_stops.distinct()
 
 
 def stop_seconds(pit_stops: DataFrame) -> Column:

@@ -40,25 +40,24 @@ def beat_graph_pagerank(results: DataFrame, damping: float = 0.85, tolerance: fl
         return out_weight.select(F.col("driverId").alias("driver_id"),
                                  F.lit(0.0).alias("score"))
     base = (1.0 - damping) / nodes
-    scores = out_weight.select("driverId", F.lit(1.0 / nodes).alias("score")).checkpoint()
+    state = out_weight.select("driverId", "w", F.lit(1.0 / nodes).alias("score")).checkpoint()
     worse = Window.partitionBy("raceId").orderBy("position").rangeBetween(
         1, Window.unboundedFollowing)
     for _ in range(max_iterations):
-        with_w = scores.join(out_weight, "driverId")
-        share = with_w.select("driverId", F.when(F.col("w") > 0, F.col("score") / F.col("w"))
-                              .otherwise(0.0).alias("c"))
-        dangling = with_w.filter(F.col("w") == 0).agg(
+        share = state.select("driverId", F.when(F.col("w") > 0, F.col("score") / F.col("w"))
+                             .otherwise(0.0).alias("c"))
+        dangling = state.filter(F.col("w") == 0).agg(
             F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         received = (rows.join(share, "driverId")
                     .withColumn("r", F.coalesce(F.sum("c").over(worse), F.lit(0.0)))
                     .groupBy("driverId").agg(F.sum("r").alias("r")))
-        new = (out_weight.select("driverId").join(received, "driverId", "left")
-               .select("driverId", (F.lit(base) + F.lit(damping) * (
-                   F.coalesce("r", F.lit(0.0)) + dangling / F.lit(nodes))).alias("score")))
-        new = new.checkpoint()
-        change = (new.join(scores.withColumnRenamed("score", "old"), "driverId")
-                  .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
-        scores = new
+        new = state.join(received, "driverId", "left").select(
+            "driverId", "w", (F.lit(base) + F.lit(damping) * (
+                F.coalesce("r", F.lit(0.0)) + dangling / F.lit(nodes))).alias("score"),
+            F.col("score").alias("previous")).checkpoint()
+        change = new.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
+        state = new.drop("previous")
         if change is None or change <= tolerance:
             break
+    scores = state
     return scores.select(F.col("driverId").alias("driver_id"), "score")
