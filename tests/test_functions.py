@@ -1,4 +1,7 @@
-"""Column expressions and operators on small rows built here, odd values included."""
+"""Column expressions and operators on small rows built here, odd values included.
+
+All names and rows below are made up for the tests.
+"""
 
 import datetime as dt
 

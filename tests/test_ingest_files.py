@@ -17,7 +17,7 @@ def write(path, text):
 
 def raw_root(tmp_path):
     raw = tmp_path / "raw"
-    # made-up deliveries: two dated folders per feed, with dirty values
+    # made up for the test: two dated deliveries per feed, with dirty values
     write(raw / "races/file_date=2021-03-21/part-0.csv",
           "raceId,year,round,circuitId,name,date,time,url\n"
           "1,2020,1,1,\"Grand Prix, One\",2020-07-05,13:10:00,u\n"
