@@ -248,7 +248,7 @@ MAX_SALARY_BY_DEPARTMENT_SQL = ("SELECT department, max(salary) AS max_salary FR
                                 "GROUP BY department")
 LATEST_UPDATE_MARK_SQL = "SELECT max(last_updated) AS mark FROM employees"
 RESCORED_MEASURES_BY_DRIVER_SQL = f"""
-SELECT driver_name, count(*) AS total_races, sum(calculated_points) AS total_points,
+SELECT driver_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
        avg(calculated_points) AS avg_points
 FROM ({CALCULATED_RACE_RESULTS_SQL}) GROUP BY driver_name
 """
