@@ -40,11 +40,6 @@ def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | list[str]]]
     return out
 
 
-RACE_RESULTS_COLUMNS = ["race_name", "race_year", "race_date", "circuit_location", "driver_name",
-                        "position", "driver_nationality", "team_name", "grid", "fastest_lap",
-                        "points", "created_date"]
-
-
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
                  constructors: DataFrame, at=None) -> DataFrame:
     """The wide race-results mart (one row per current, fully known result)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.scalar import duration_seconds, fn_to_timestamp, full_name, iso_date, plain_seconds
+from pitwall.functions.scalar import fn_to_timestamp, full_name, iso_date, plain_seconds
 from pitwall.operators.current import latest_per_key
 
 
@@ -164,7 +164,3 @@ def distinct_laps(lap_times: DataFrame) -> DataFrame:
 def distinct_stops(pit_stops: DataFrame) -> DataFrame:
     """One stop row per (raceId, driverId, stop); rows equal in that key are copies."""
     return pit_stops.distinct()
-
-
-def stop_seconds(pit_stops: DataFrame) -> Column:
-    return duration_seconds("duration")
