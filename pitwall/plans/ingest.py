@@ -12,6 +12,7 @@ and every partition is replaced, so races absent from a later load vanish.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pitwall.layout import Layout
 from pitwall.plans.processed import CLEANERS
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
 from pitwall.sources.readers import read_feed
-from pitwall.sources.sinks import write_processed
+from pitwall.sources.sinks import create_database, write_processed
 
 PARTITIONS = {"results": ["race_id"]}
 STATUS_SCHEMA = "feed STRING, status STRING, row_count BIGINT"
@@ -81,20 +82,26 @@ def ingest_qualifying(spark, layout, raw_root, data_source="", file_date=None, a
 
 def ingest_all(spark: SparkSession, layout: Layout, raw_root: str, data_source: str = "",
                file_date: str | None = None, until: str | None = None,
-               at: dt.datetime | None = None) -> DataFrame:
+               at: dt.datetime | None = None, parallel: int = 4) -> DataFrame:
     """Load all eight feeds with shared parameters; one status row per feed.
 
-    ``row_count`` is counted on the stored table by Spark; a failed load
-    reports its error class and no count, and the other feeds still load.
+    The loads are independent Spark jobs, submitted from ``parallel`` driver
+    threads so that small feeds do not wait for large ones. ``row_count`` is
+    counted on the stored table by Spark; a failed load reports its error
+    class and no count, and the other feeds still load.
     """
     at = at if at is not None else load_time()
-    parts = []
-    for feed in FEED_ORDER:
+    create_database(spark, layout.processed_db, layout.processed)
+
+    def load(feed: str) -> DataFrame:
         try:
             stored = ingest_feed(spark, layout, feed, raw_root, data_source, file_date, until, at)
-            parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(feed).alias("feed"), F.lit("Success").alias("status"), "row_count"))
+            return stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(feed).alias("feed"), F.lit("Success").alias("status"), "row_count")
         except Exception as exc:  # report the failure in the status table
-            parts.append(spark.createDataFrame([(feed, f"Failed: {type(exc).__name__}", None)],
-                                               STATUS_SCHEMA))
+            return spark.createDataFrame([(feed, f"Failed: {type(exc).__name__}", None)],
+                                         STATUS_SCHEMA)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = list(pool.map(load, FEED_ORDER))
     return reduce(DataFrame.unionByName, parts)

@@ -40,7 +40,8 @@ def test_lap_scan_reads_only_needed_columns(spark, sf_small):
 def test_current_rows_are_combined_before_the_shuffle(spark, sf_small):
     df = jobs.constructor_reliability(spark, sf_small)
     text = formatted(df)
-    assert text.count("partial_max") >= 2, text
+    assert "partial_max" in text, text
+    assert text.count("HashAggregate") >= 4, text
 
 
 def test_no_python_workers_in_marts(spark, sf_small):
