@@ -28,36 +28,46 @@ def classified_rows(results: DataFrame) -> DataFrame:
     return rows.filter(F.col("position").isNotNull()).select("raceId", "driverId", "position")
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` computing it once: persisted first, so the checkpoint
+    write reads the cached rows instead of recomputing them."""
+    cached = df.persist()
+    stored = cached.checkpoint()
+    cached.unpersist()
+    return stored
+
+
 def beat_graph_pagerank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
                         max_iterations: int = 1000) -> DataFrame:
-    rows = classified_rows(results).checkpoint()
+    rows = _materialise(classified_rows(results))
     better = F.rank().over(Window.partitionBy("raceId").orderBy("position")) - 1
-    out_weight = (rows.withColumn("better", better).groupBy("driverId")
-                  .agg(F.sum("better").cast("double").alias("w")))
-    out_weight = out_weight.checkpoint()
-    nodes = out_weight.count()
+    out_weight = _materialise(rows.withColumn("better", better).groupBy("driverId")
+                              .agg(F.sum("better").cast("double").alias("w")))
+    stats = out_weight.agg(F.count(F.lit(1)).alias("n"),
+                           F.count_if(F.col("w") == 0).alias("dangling")).first()
+    nodes = stats["n"]
     if nodes == 0:
         return out_weight.select(F.col("driverId").alias("driver_id"),
                                  F.lit(0.0).alias("score"))
     base = (1.0 - damping) / nodes
-    state = out_weight.select("driverId", "w", F.lit(1.0 / nodes).alias("score")).checkpoint()
+    state = out_weight.select("driverId", "w", F.lit(1.0 / nodes).alias("score"))
+    dangling = stats["dangling"] / nodes
     worse = Window.partitionBy("raceId").orderBy("position").rangeBetween(
         1, Window.unboundedFollowing)
     for _ in range(max_iterations):
         share = state.select("driverId", F.when(F.col("w") > 0, F.col("score") / F.col("w"))
                              .otherwise(0.0).alias("c"))
-        dangling = state.filter(F.col("w") == 0).agg(
-            F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         received = (rows.join(share, "driverId")
                     .withColumn("r", F.coalesce(F.sum("c").over(worse), F.lit(0.0)))
                     .groupBy("driverId").agg(F.sum("r").alias("r")))
         new = state.join(received, "driverId", "left").select(
             "driverId", "w", (F.lit(base) + F.lit(damping) * (
-                F.coalesce("r", F.lit(0.0)) + dangling / F.lit(nodes))).alias("score"),
+                F.coalesce("r", F.lit(0.0)) + F.lit(dangling / nodes))).alias("score"),
             F.col("score").alias("previous")).checkpoint()
-        change = new.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
-        state = new.drop("previous")
-        if change is None or change <= tolerance:
+        check = new.agg(F.max(F.abs(F.col("score") - F.col("previous"))).alias("change"),
+                        F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("score"))), F.lit(0.0))
+                        .alias("dangling")).first()
+        state, dangling = new.drop("previous"), check["dangling"]
+        if check["change"] is None or check["change"] <= tolerance:
             break
-    scores = state
-    return scores.select(F.col("driverId").alias("driver_id"), "score")
+    return state.select(F.col("driverId").alias("driver_id"), "score")
