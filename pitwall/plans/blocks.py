@@ -8,6 +8,8 @@ its own. All are lazy DataFrame plans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,19 +99,22 @@ def results_star(spark, source_dir):
 
 
 def join_sql_multiway(spark, source_dir):
-    """The rescored top-ten results as one SQL statement over temporary views."""
-    for name in ("results", "races", "drivers", "constructors"):
-        current = {"results": current_results, "races": current_races,
-                   "drivers": current_drivers, "constructors": current_constructors}[name]
-        current(_t(spark, source_dir, name)).createOrReplaceTempView(f"current_{name}")
-    return spark.sql("""
+    """The rescored top-ten results as one SQL statement over temporary views.
+
+    The views get a per-call suffix, so concurrent callers never share them.
+    """
+    tag = uuid.uuid4().hex[:8]
+    for name, current in (("results", current_results), ("races", current_races),
+                          ("drivers", current_drivers), ("constructors", current_constructors)):
+        current(_t(spark, source_dir, name)).createOrReplaceTempView(f"current_{name}_{tag}")
+    return spark.sql(f"""
         SELECT ra.year AS race_year, c.name AS team_name,
                concat(d.name.forename, ' ', d.name.surname) AS driver_name,
                r.position, CAST(r.points AS DOUBLE) AS points, 11 - r.position AS calculated_points
-        FROM current_results r
-        JOIN current_drivers d ON r.driverId = d.driverId
-        JOIN current_constructors c ON r.constructorId = c.constructorId
-        JOIN current_races ra ON r.raceId = ra.raceId
+        FROM current_results_{tag} r
+        JOIN current_drivers_{tag} d ON r.driverId = d.driverId
+        JOIN current_constructors_{tag} c ON r.constructorId = c.constructorId
+        JOIN current_races_{tag} ra ON r.raceId = ra.raceId
         WHERE r.position <= 10""")
 
 
@@ -319,10 +324,11 @@ def write_csv_and_read(spark, source_dir):
 def table_from_query(spark, source_dir):
     layout = run_layout(spark, "create_table_as_select")
     create_database(spark, layout.presentation_db, layout.presentation)
-    _t(spark, source_dir, "employees").createOrReplaceTempView("employees_snapshot")
+    view = f"employees_snapshot_{uuid.uuid4().hex[:8]}"
+    _t(spark, source_dir, "employees").createOrReplaceTempView(view)
     return create_table_as_select(
         spark, f"`{layout.presentation_db}`.`department_sizes`",
-        "SELECT department, count(*) AS employees FROM employees_snapshot GROUP BY department",
+        f"SELECT department, count(*) AS employees FROM {view} GROUP BY department",
         layout.presentation_path("department_sizes"))
 
 
