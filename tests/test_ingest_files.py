@@ -116,3 +116,26 @@ def test_external_tables_leave_files(spark, tmp_path):
     assert counts["races"] == 4 and counts["results"] == 3 and counts["pit_stops"] == 2
     catalog.register_raw_tables(spark, layout, raw)
     assert (tmp_path / "raw" / "races" / "file_date=2021-03-21" / "part-0.csv").exists()
+
+
+def test_weekly_refresh_survives_a_stop_and_a_rerun(spark, tmp_path):
+    from pitwall.plans import deliveries, refresh
+    raw = raw_root(tmp_path)
+    # made up for the test: one circuit and one team, plus empty qualifying deliveries
+    write(tmp_path / "raw/circuits/file_date=2021-03-21/part-0.csv",
+          "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n1,ring,Ring,Town,Land,1.0,2.0,3,u\n")
+    write(tmp_path / "raw/constructors/file_date=2021-03-21/part-0.json",
+          json.dumps({"constructorId": 1, "constructorRef": "t", "name": "Team",
+                      "nationality": "X"}) + "\n")
+    (tmp_path / "raw" / "qualifying").mkdir(parents=True, exist_ok=True)
+    layout = Layout(str(tmp_path / "lake"))
+    results = read_feed(spark, raw, FEEDS["results"])
+    deliveries.merge_results_deliveries(spark, results, layout, until="2021-03-21")
+    def standings(lake):
+        return sorted((tuple(r) for r in refresh.weekly_refresh(spark, lake, raw).collect()),
+                      key=repr)
+
+    first, again = standings(layout), standings(layout)
+    assert first == again == standings(Layout(str(tmp_path / "fresh")))
+    assert {(r[0], r[1], r[4], r[5]) for r in first} == {
+        (2020, "Ana  Ruiz", 25.0, 1), (2020, None, 4.5, 0), (2021, "Ana  Ruiz", 0.0, 0)}
