@@ -133,3 +133,19 @@ def test_no_python_evaluation_in_hot_paths(spark):
     plan = df.select(scalar.duration_seconds("d"), scalar.lap_time_ms("t"),
                      F.col("t"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_quarantine_split_reasons_and_copies(spark):
+    from pitwall.plans.quality import quarantine_split
+    results = spark.createDataFrame(
+        [(1, 1, 1, 1, "d1"), (2, 9, 9, 9, "d1"), (3, 1, 9, 9, "d1"), (4, 1, 1, 9, "d1"),
+         (4, 1, 1, 9, "d1")],
+        "resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, file_date STRING")
+    races = spark.createDataFrame([(1,)], "raceId BIGINT")
+    drivers = spark.createDataFrame([(1,), (1,)], "driverId BIGINT")
+    teams = spark.createDataFrame([(1,)], "constructorId BIGINT")
+    good, bad = quarantine_split(results, races, drivers, teams)
+    assert [tuple(r) for r in good.collect()] == [(1, 1, 1, 1, "d1")]
+    assert sorted((r.result_id, r.reason) for r in bad.collect()) == [
+        (2, "unknown_race"), (3, "unknown_driver"), (4, "unknown_constructor"),
+        (4, "unknown_constructor")]
