@@ -51,7 +51,7 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
 
 
 def build_index(texts: list[str | None], masks: tuple[str, ...] = MASKS) -> Index:
-    items = [w.hashes[a:b] for w in ww.words_of(pa.array(texts, pa.string()), fold_case=True)
+    items = [w.hashes[a:b] for w in ww.words_of(pa.array(texts, pa.string()), ww.FOLDED)
              for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
     seeds = []
     for mask in masks:
@@ -78,7 +78,7 @@ def _best_segment(equal: np.ndarray) -> tuple[int, int, int]:
 def overlaps(texts: pa.Array, index: Index, masks: tuple[str, ...] = MASKS,
              min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, int, int, int]]:
     """``(row, item, first word, words, equal words)``: the longest verified overlap of a text and an item."""
-    for words in ww.words_of(texts, fold_case=True):
+    for words in ww.words_of(texts, ww.FOLDED):
         hits = set()
         for mask, (values, owners, places, maybe) in zip(masks, index.seeds, strict=True):
             hashes = seed_hashes(words.hashes, mask)

@@ -44,7 +44,7 @@ _COUNTED = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary()), ("holde
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, shingles, bounds)`` for slices of the texts: each row's distinct shingles, ascending.
     A text with fewer words than ``width`` has its whole word sequence as one shingle."""
-    for words in ww.words_of(texts, fold_case=True):
+    for words in ww.words_of(texts, ww.FOLDED):
         shingles, owners, _ = ww.document_windows(words, width)
         parts, rows = [shingles], [owners]
         for size in range(1, width):

@@ -20,10 +20,22 @@ SLICE_BYTES = 1_000_000
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = 0xD6E8FEB86659FD93
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BYTE_CODES[_IS_SPACE] = 0
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
+
+
+def _alphabet(separators: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are inside words, and the code of each byte in a hash."""
+    codes = np.where(separators, np.uint64(0), _BYTE_CODES)
+    if fold_case:
+        codes[65:91] = codes[97:123]
+    return ~separators, codes
+
+
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
+PLAIN = _alphabet(_SPACE, False)
+FOLDED = _alphabet(_SPACE, True)
+#: Runs of letters (every non-ASCII character counts as one) instead of words, A-Z lower-cased.
+LETTERS = _alphabet(~_LETTER, True)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -38,7 +50,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 @dataclass
 class Words:
     """Words of a run of documents. ``bounds[i]:bounds[i + 1]`` are those of document ``first + i``;
-    ``starts`` and ``ends`` are byte positions in ``data``."""
+    ``starts`` and ``ends`` are byte positions in ``data``, where the texts begin at ``offsets``."""
 
     first: int
     hashes: np.ndarray
@@ -46,6 +58,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -61,11 +74,8 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, data
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
-    """The words of every text, in slices of about ``SLICE_BYTES`` (one document at least).
-
-    ``fold_case`` lower-cases A-Z before hashing.
-    """
+def words_of(texts: pa.Array, alphabet: tuple[np.ndarray, np.ndarray] = PLAIN) -> Iterator[Words]:
+    """The words of every text, in slices of about ``SLICE_BYTES`` (one document at least)."""
     if not len(texts):
         return
     offsets, data = _text_bytes(texts)
@@ -74,12 +84,12 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         part = data[offsets[first]:offsets[last]]
-        yield _slice_words(first, part, offsets[first:last + 1] - offsets[first], fold_case)
+        yield _slice_words(first, part, offsets[first:last + 1] - offsets[first], *alphabet)
         first = last
 
 
-def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> Words:
-    inside = ~_IS_SPACE[data]
+def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, is_inside: np.ndarray, codes: np.ndarray) -> Words:
+    inside = is_inside[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -87,7 +97,7 @@ def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, fold_case: b
     starts = np.flatnonzero(opens)
     if not len(starts):
         none = np.zeros(0, np.int64)
-        return Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data)
+        return Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, offsets)
     limits = np.append(starts[1:], len(data))
     closes = inside.copy()
     closes[:-1] &= ~inside[1:] | opens[1:]
@@ -96,10 +106,10 @@ def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, fold_case: b
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     tail = data[starts[0]:]
-    codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[tail]
+    codes = codes[tail]
     codes *= powers[np.arange(len(tail)) - np.repeat(starts - starts[0], limits - starts)]
     hashes = mix(np.add.reduceat(codes, starts - starts[0]) + lengths.astype(np.uint64))
-    return Words(first, hashes, np.searchsorted(starts, offsets), starts, starts + lengths, data)
+    return Words(first, hashes, np.searchsorted(starts, offsets), starts, starts + lengths, data, offsets)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
