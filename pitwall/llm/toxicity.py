@@ -125,8 +125,8 @@ class Model:
 def fit(texts: pa.Array, posterior: np.ndarray, vocabulary: int = VOCABULARY, steps: int = 400) -> Model:
     """A logistic model of the posterior labels on which words a text has.
 
-    The vocabulary is the words whose presence tells the classes apart best; others have no weight, so that
-    long texts do not add up noise.
+    The vocabulary is the words whose presence speaks best for a toxic text; others have no weight, so that
+    long texts do not add up noise or hide a few insults.
     """
     pairs = [(w.hashes, np.repeat(np.arange(len(w.counts)) + w.first, w.counts)) for w in ww.words_of(texts, ww.LETTERS)]
     hashes, owners = (np.concatenate(x) for x in zip(*pairs, strict=True))
@@ -135,7 +135,7 @@ def fit(texts: pa.Array, posterior: np.ndarray, vocabulary: int = VOCABULARY, st
     codes, owners = cells // len(texts), cells % len(texts)
     toxic, clean = np.bincount(codes, posterior[owners], len(words)), np.bincount(codes, 1 - posterior[owners], len(words))
     rate = (toxic + 0.5) / (posterior.sum() + 1), (clean + 0.5) / ((1 - posterior).sum() + 1)
-    gain = (toxic + clean >= 5) * np.abs(rate[0] - rate[1]) * np.abs(np.log(rate[0] / rate[1]))
+    gain = (toxic + clean >= 5) * (rate[0] > rate[1]) * (rate[0] - rate[1]) * np.log(rate[0] / rate[1])
     chosen = np.sort(np.argsort(-gain, kind="stable")[:vocabulary])
     chosen = chosen[gain[chosen] > 0]
     place = np.full(len(words), -1)
@@ -149,9 +149,9 @@ def fit(texts: pa.Array, posterior: np.ndarray, vocabulary: int = VOCABULARY, st
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         slope = present.T @ (1 / (1 + np.exp(-(present @ theta))) - posterior) / len(texts)
-        slope[:-1] += 3e-4 * np.sign(theta[:-1]) + 1e-4 * theta[:-1]
+        slope[:-1] += 5e-5 * np.sign(theta[:-1])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        theta -= 0.03 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        theta -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return Model(words[chosen], np.where(np.abs(theta[:-1]) < 0.1, 0, theta[:-1]), float(theta[-1]))
 
 
