@@ -281,3 +281,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, threshold
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose document has the smallest ``doc_id`` of its near-duplicate group."""
+    later = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
