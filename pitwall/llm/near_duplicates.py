@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import word_windows as ww
 from pitwall.llm.components import connected_components
-from pitwall.llm.passages import _cuts, _runs, range_count
+from pitwall.llm.passages import cuts, document_ranges, range_count, run_bounds, unpacked
 
 SHINGLE_WORDS = 5
 THRESHOLD_PCT = 80
@@ -38,7 +38,7 @@ REGION_SETS = 4_000
 
 _SETS = "doc_id long, n_shingles long, key_a long, key_b long"
 _MESSAGE = pa.schema([("part", pa.int64()), ("shingles", pa.binary()), ("docs", pa.binary())])
-_COUNTED = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary()), ("holders", pa.binary())])
+_COUNTED = pa.schema([*_MESSAGE, ("holders", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -105,62 +105,63 @@ def _deal(width: int, ranges: int):
             docs = np.repeat(np.array([i for i, _ in sets], np.int64), [len(x) for _, x in sets])
             order = np.argsort(shingles)
             shingles, docs = shingles[order], docs[order]
-            runs = _runs(shingles)
+            runs = run_bounds(shingles)
             common = np.repeat(np.diff(runs) >= COMMON, np.diff(runs))
             if common.any():  # their holders are told here, and one nameless entry stands for them all
-                by = np.flatnonzero(common)
-                by = by[np.argsort(docs[by] % ranges, kind="stable")]
-                cut = _runs(docs[by] % ranges)
-                for a, b in zip(cut[:-1], cut[1:], strict=True):
-                    yield pa.record_batch([[-1 - int(docs[by[a]] % ranges)], [ww.pack(shingles[by[a:b]])],
-                                           [ww.pack(docs[by[a:b]])]], schema=_MESSAGE)
+                for part, own in document_ranges(docs[common], ranges):
+                    yield pa.record_batch([[-1 - part], [ww.pack(shingles[common][own])], [ww.pack(docs[common][own])]],
+                                          schema=_MESSAGE)
                 leads = np.zeros(len(shingles), bool)
                 leads[runs[:-1]] = True
                 docs = np.where(common, -1, docs)
                 shingles, docs = shingles[~common | leads], docs[~common | leads]
-            for part, a, b in _cuts(shingles, limits):
+            for part, a, b in cuts(shingles, limits):
                 yield pa.record_batch([[part], [ww.pack(shingles[a:b])], [ww.pack(docs[a:b])]], schema=_MESSAGE)
 
     return deal
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """For each document, its shingles of this range that others hold too, and the number of holders."""
-    shingles, docs = (np.concatenate([ww.unpack(x.as_py(), kind) for x in table.column(name)])
-                      for name, kind in (("shingles", np.uint64), ("docs", np.int64)))
-    holders = np.full(len(docs), COMMON, np.uint8)
-    if table.column("part")[0].as_py() >= 0:
-        order = np.argsort(shingles)
-        shingles, docs = shingles[order], docs[order]
-        runs = _runs(shingles)
-        counts = np.where(np.minimum.reduceat(docs, runs[:-1]) < 0, COMMON, np.minimum(np.diff(runs), COMMON))
-        holders = np.repeat(counts, np.diff(runs)).astype(np.uint8)
-        shared = (holders > 1) & (docs >= 0)
-        shingles, docs, holders = shingles[shared], docs[shared], holders[shared]
-    if not len(docs):
-        return _COUNTED.empty_table()
-    order = np.argsort(docs, kind="stable")
-    shingles, docs, holders = shingles[order], docs[order], holders[order]
-    runs = _runs(docs)
-    cut = list(zip(runs[:-1], runs[1:], strict=True))
-    return pa.table([docs[runs[:-1]], pa.array([shingles[a:b].tobytes() for a, b in cut], pa.binary()),
-                     pa.array([holders[a:b].tobytes() for a, b in cut], pa.binary())], schema=_COUNTED)
+def _count(ranges: int):
+    """The shingles of one range that several documents hold, with the number of holders, dealt to document ranges."""
+    def count(table: pa.Table) -> pa.Table:
+        shingles, docs = unpacked(table, shingles=np.uint64, docs=np.int64)
+        holders = np.full(len(docs), COMMON, np.uint8)
+        if table.column("part")[0].as_py() >= 0:
+            order = np.argsort(shingles)
+            shingles, docs = shingles[order], docs[order]
+            runs = run_bounds(shingles)
+            counts = np.where(np.minimum.reduceat(docs, runs[:-1]) < 0, COMMON, np.minimum(np.diff(runs), COMMON))
+            holders = np.repeat(counts, np.diff(runs)).astype(np.uint8)
+            shared = (holders > 1) & (docs >= 0)
+            shingles, docs, holders = shingles[shared], docs[shared], holders[shared]
+        rows = [[part, *(ww.pack(x[own]) for x in (shingles, docs, holders))] for part, own in document_ranges(docs, ranges)]
+        return pa.table([list(x) for x in zip(*rows, strict=True)] or [[]] * 4, schema=_COUNTED)
+
+    return count
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a range: its shared shingles, those with the fewest holders first."""
+    shingles, docs, holders = unpacked(table, shingles=np.uint64, docs=np.int64, holders=np.uint8)
+    order = np.lexsort((shingles, holders, docs))
+    shingles, docs = shingles[order], docs[order]
+    runs = run_bounds(docs)
+    return pa.table({"doc_id": docs[runs[:-1]], "shared": pa.array(
+        [shingles[a:b].tobytes() for a, b in zip(runs[:-1], runs[1:], strict=True)], pa.binary())})
 
 
 def _leading(threshold: int):
-    """The shared shingles among each set's first ones, in order of holders and hash."""
+    """The shared shingles among each set's first ones, where the shingles that it alone holds come first."""
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, found = [], []
-            for doc, size, counted in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                shingles = np.concatenate([np.frombuffer(x["shingles"], np.uint64) for x in counted])
-                first = size - -(-threshold * size // 100) + 1 - (size - len(shingles))
+            docs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for doc, size, shared in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                shingles = np.frombuffer(shared, np.int64)
+                first = len(shingles) - -(-threshold * size // 100) + 1
                 if first > 0:
-                    holders = np.concatenate([np.frombuffer(x["holders"], np.uint8) for x in counted])
-                    found.append(shingles[np.lexsort((shingles, holders))[:first]].view(np.int64))
+                    found.append(shingles[:first])
                     docs.append(np.full(len(found[-1]), doc, np.int64))
-            if docs:
-                yield pa.record_batch([np.concatenate(found), np.concatenate(docs)], names=["shingle", "doc_id"])
+            yield pa.record_batch([np.concatenate(found), np.concatenate(docs)], names=["shingle", "doc_id"])
 
     return leading
 
@@ -259,11 +260,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, threshold
     first = known.groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("head"))
     heads = first.select(F.col("head").alias("doc_id"), "n_shingles").distinct()
 
-    messages = docs.where("doc_id is not null and text is not null").mapInArrow(
-        _deal(width, range_count(docs)), "part long, shingles binary, docs binary")
-    counted = messages.groupBy("part").applyInArrow(_count, "doc_id long, shingles binary, holders binary")
-    counted = counted.groupBy("doc_id").agg(F.collect_list(F.struct("shingles", "holders")).alias("counted"))
-    leading = (heads.join(counted, "doc_id").select("doc_id", "n_shingles", "counted")
+    ranges = range_count(docs)
+    shared = (docs.where("doc_id is not null and text is not null")
+              .mapInArrow(_deal(width, ranges), "part long, shingles binary, docs binary")
+              .groupBy("part").applyInArrow(_count(ranges), "part long, shingles binary, docs binary, holders binary")
+              .groupBy("part").applyInArrow(_gather, "doc_id long, shared binary"))
+    leading = (heads.join(shared, "doc_id").select("doc_id", "n_shingles", "shared")
                .mapInArrow(_leading(threshold), "shingle long, doc_id long").checkpoint())
     least = leading.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("top > b")
     regions = connected_components(leading.join(least, "shingle").select(F.col("doc_id").alias("a"), "b"))

@@ -36,7 +36,7 @@ def range_count(docs: DataFrame, text: str = "text", range_bytes: int = RANGE_BY
     return 1 + size // range_bytes
 
 
-def _runs(keys: np.ndarray) -> np.ndarray:
+def run_bounds(keys: np.ndarray) -> np.ndarray:
     """Where runs of equal neighbours begin, with the end appended."""
     return np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
 
@@ -44,7 +44,7 @@ def _runs(keys: np.ndarray) -> np.ndarray:
 def _repeats(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts by hash, and which entries in it have a smaller holder of the same window."""
     order = np.argsort(hashes)
-    runs = _runs(hashes[order])
+    runs = run_bounds(hashes[order])
     owners = docs[order]
     least = np.minimum.reduceat(owners, runs[:-1])
     return order, owners > np.repeat(least, np.diff(runs))
@@ -66,37 +66,54 @@ def _deal(width: int, ranges: int):
             hashes, docs, places = hashes[order], docs[order], places[order].astype(np.uint32)
             kept = ~repeated
             rows = [(part, hashes[kept][a:b], docs[kept][a:b], places[kept][a:b])
-                    for part, a, b in _cuts(hashes[kept], limits)]
-            by_doc = np.flatnonzero(repeated)[np.argsort(docs[repeated] % ranges, kind="stable")]
-            if len(by_doc):
-                runs = _runs(docs[by_doc] % ranges)
-                rows += [(-1 - int(docs[by_doc[a]] % ranges), hashes[by_doc[a:b]], docs[by_doc[a:b]],
-                          places[by_doc[a:b]]) for a, b in zip(runs[:-1], runs[1:], strict=True)]
+                    for part, a, b in cuts(hashes[kept], limits)]
+            rows += [(-1 - part, hashes[repeated][own], docs[repeated][own], places[repeated][own])
+                     for part, own in document_ranges(docs[repeated], ranges)]
             for part, *values in rows:
                 yield pa.record_batch([[part], *([ww.pack(x)] for x in values)], schema=_MESSAGE)
 
     return deal
 
 
-def _cuts(hashes: np.ndarray, limits: np.ndarray) -> list[tuple[int, int, int]]:
+def cuts(hashes: np.ndarray, limits: np.ndarray) -> list[tuple[int, int, int]]:
     edges = [0, *np.searchsorted(hashes, limits), len(hashes)]
     return [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
 
 
-def _judge(table: pa.Table) -> pa.Table:
-    """Repeats of one hash range; parts below 0 hold windows that are known to be repeats."""
-    known = table.column("part")[0].as_py() < 0
-    hashes, docs, places = (np.concatenate([ww.unpack(x.as_py(), kind) for x in table.column(name)])
-                            for name, kind in (("hashes", np.uint64), ("docs", np.int64), ("places", np.uint32)))
-    if not known:
-        order, repeated = _repeats(hashes, docs)
-        order = order[repeated]
-        hashes, docs, places = hashes[order], docs[order], places[order]
-    if not len(docs):
-        return _REPEATS.empty_table()
+def document_ranges(docs: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Entries by document range: the range, and which entries belong to it."""
+    if len(docs):
+        order = np.argsort(docs % ranges, kind="stable")
+        runs = run_bounds(docs[order] % ranges)
+        for a, b in zip(runs[:-1], runs[1:], strict=True):
+            yield int(docs[order[a]] % ranges), order[a:b]
+
+
+def unpacked(table: pa.Table, **kinds: type) -> list[np.ndarray]:
+    """The packed columns of all rows, each in one piece."""
+    return [np.concatenate([ww.unpack(x.as_py(), kind) for x in table.column(name)]) for name, kind in kinds.items()]
+
+
+def _judge(ranges: int):
+    """The repeats of one hash range, dealt to document ranges. Parts below 0 hold known repeats."""
+    def judge(table: pa.Table) -> pa.Table:
+        hashes, docs, places = unpacked(table, hashes=np.uint64, docs=np.int64, places=np.uint32)
+        if table.column("part")[0].as_py() >= 0:
+            order, repeated = _repeats(hashes, docs)
+            order = order[repeated]
+            hashes, docs, places = hashes[order], docs[order], places[order]
+        rows = [[part, *(ww.pack(x[own]) for x in (hashes, docs, places))] for part, own in document_ranges(docs, ranges)]
+        return pa.table([list(x) for x in zip(*rows, strict=True)] or [[]] * 4, schema=_MESSAGE)
+
+    return judge
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a range, with all its repeats."""
+    hashes, docs, places = unpacked(table, hashes=np.uint64, docs=np.int64, places=np.uint32)
     order = np.argsort(docs, kind="stable")
     hashes, docs, places = hashes[order], docs[order], places[order]
-    runs = _runs(docs)
+    runs = run_bounds(docs)
     cut = list(zip(runs[:-1], runs[1:], strict=True))
     return pa.table([docs[runs[:-1]], pa.array([hashes[a:b].tobytes() for a, b in cut], pa.binary()),
                      pa.array([places[a:b].tobytes() for a, b in cut], pa.binary())], schema=_REPEATS)
@@ -105,14 +122,14 @@ def _judge(table: pa.Table) -> pa.Table:
 def _keep(width: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeats = batch.column("repeats").to_pylist()
+            repeats = zip(batch.column("hashes").to_pylist(), batch.column("places").to_pylist(), strict=True)
             texts = batch.column("text")
             totals, removed, kept = [], [], []
-            for row, found in enumerate(repeats):
+            for row, (hashes, places) in enumerate(repeats):
                 words = (texts[row].as_py() or "").encode().split()
                 totals.append(len(words))
-                if found:
-                    gone = _covered(texts.slice(row, 1), found, width, len(words))
+                if hashes:
+                    gone = _covered(texts.slice(row, 1), hashes, places, width, len(words))
                     words = [w for w, g in zip(words, gone, strict=True) if not g]
                 removed.append(totals[-1] - len(words))
                 kept.append(b" ".join(words).decode())
@@ -123,11 +140,10 @@ def _keep(width: int):
     return keep
 
 
-def _covered(text: pa.Array, found: list[dict], width: int, size: int) -> np.ndarray:
-    """Which words a repeated window covers. Rows that share a ``doc_id`` share ``found``; a window counts
+def _covered(text: pa.Array, repeats: bytes, begins: bytes, width: int, size: int) -> np.ndarray:
+    """Which words a repeated window covers. Rows that share a ``doc_id`` share their repeats; a window counts
     only where this text has it."""
-    hashes = np.concatenate([np.frombuffer(x["hashes"], np.uint64) for x in found])
-    places = np.concatenate([np.frombuffer(x["places"], np.uint32) for x in found]).astype(np.int64)
+    hashes, places = np.frombuffer(repeats, np.uint64), np.frombuffer(begins, np.uint32).astype(np.int64)
     own = np.concatenate([ww.document_windows(w, width)[0] for w in ww.words_of(text)])
     inside = places < len(own)
     places = places[inside][own[places[inside]] == hashes[inside]]
@@ -147,10 +163,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ranges = range_count(docs)
-    messages = docs.where("doc_id is not null and text is not null").mapInArrow(
-        _deal(width, ranges), "part long, hashes binary, docs binary, places binary")
-    repeats = (messages.groupBy("part").applyInArrow(_judge, "doc_id long, hashes binary, places binary")
-               .groupBy("doc_id").agg(F.collect_list(F.struct("hashes", "places")).alias("repeats")))
+    message = "part long, hashes binary, docs binary, places binary"
+    repeats = (docs.where("doc_id is not null and text is not null").mapInArrow(_deal(width, ranges), message)
+               .groupBy("part").applyInArrow(_judge(ranges), message)
+               .groupBy("part").applyInArrow(_gather, "doc_id long, hashes binary, places binary"))
     return docs.join(repeats, "doc_id", "left").mapInArrow(_keep(width), _KEPT)
 
 
