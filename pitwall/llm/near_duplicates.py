@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import word_windows as ww
 from pitwall.llm.components import connected_components
-from pitwall.llm.passages import cuts, document_ranges, range_count, run_bounds, unpacked
+from pitwall.llm.passages import SORT_BYTES, cuts, document_ranges, range_count, run_bounds, unpacked
 
 SHINGLE_WORDS = 5
 THRESHOLD_PCT = 80
@@ -86,7 +86,7 @@ def _deal(width: int, ranges: int):
     limits = (np.arange(1, ranges, dtype=object) * 2**64 // ranges).astype(np.uint64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in ww.text_slices(batch, SORT_BYTES)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             seen: dict[tuple, int] = {}
             sets = []

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pitwall.llm import word_windows as ww
 
 WINDOW_WORDS = 50
-RANGE_BYTES = 16_000_000
+RANGE_BYTES = 12_000_000
+#: Text that is hashed and sorted at a time.
+SORT_BYTES = 8_000_000
 
 _MESSAGE = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("docs", pa.binary()),
                       ("places", pa.binary())])
@@ -54,7 +56,7 @@ def _deal(width: int, ranges: int):
     limits = (np.arange(1, ranges, dtype=object) * 2**64 // ranges).astype(np.uint64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in ww.text_slices(batch, SORT_BYTES)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             found = [(h, ids[w.first + o], p) for w in ww.words_of(batch.column(1))
                      for h, o, p in [ww.document_windows(w, width)] if len(h)]

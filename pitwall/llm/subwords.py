@@ -18,10 +18,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.word_windows import text_slices
+
 SPACE = "▁"
 MODEL_NAME = "piece_bpe_32k.model"
 #: Remembered answers on pairs of pieces, and remembered words, at most.
@@ -154,14 +155,14 @@ def read_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_NAME)).read_bytes()
 
 
-def encode_texts(docs: DataFrame, model: bytes, batch_chars: int = 8_000_000) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, batch_bytes: int = 8_000_000) -> DataFrame:
     """Every row with ``token_ids`` instead of ``text``. Null and empty texts have no tokens."""
     rest = [c for c in docs.columns if c not in ("text", "token_ids")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
         for batch in batches:
-            for part in _pieces(batch, batch_chars):
+            for part in text_slices(batch, batch_bytes):
                 ids = vocabulary.encode(part.column("text").to_pylist())
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
@@ -171,17 +172,6 @@ def encode_texts(docs: DataFrame, model: bytes, batch_chars: int = 8_000_000) ->
     return docs.select(*rest, "text").mapInArrow(encode, kinds)
 
 
-def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``size`` bytes of text, one row at least."""
-    ends = np.cumsum(pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:
     """Every row with the ``text`` of its ``token_ids`` added. The vocabulary's mark for a space reads as a space."""
     rest = [c for c in encoded.columns if c != "text"]

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1_000_000
 
@@ -88,6 +89,17 @@ def words_of(texts: pa.Array, alphabet: tuple[np.ndarray, np.ndarray] = PLAIN) -
         first = last
 
 
+def text_slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes in ``text``, one row at least."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, is_inside: np.ndarray, codes: np.ndarray) -> Words:
     inside = is_inside[data]
     opens = inside.copy()
