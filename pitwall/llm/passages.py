@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pitwall.llm import word_windows as ww
 
 WINDOW_WORDS = 50
-RANGE_BYTES = 12_000_000
-#: Text that is hashed and sorted at a time.
-SORT_BYTES = 8_000_000
+#: Text whose windows one task compares, and text that a task hashes and sorts at a time. Either takes about
+#: thirty times as much memory. Larger executors may take larger ranges, which means fewer messages.
+RANGE_BYTES = 5_000_000
+SORT_BYTES = 4_000_000
 
 _MESSAGE = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("docs", pa.binary()),
                       ("places", pa.binary())])
@@ -123,7 +124,7 @@ def _gather(table: pa.Table) -> pa.Table:
 
 def _keep(width: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in ww.text_slices(batch, SORT_BYTES)):
             repeats = zip(batch.column("hashes").to_pylist(), batch.column("places").to_pylist(), strict=True)
             texts = batch.column("text")
             totals, removed, kept = [], [], []
