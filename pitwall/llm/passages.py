@@ -24,8 +24,8 @@ from pitwall.llm import word_windows as ww
 WINDOW_WORDS = 50
 #: Text whose windows one task compares, and text that a task hashes and sorts at a time. Either takes about
 #: thirty times as much memory. Larger executors may take larger ranges, which means fewer messages.
-RANGE_BYTES = 5_000_000
-SORT_BYTES = 4_000_000
+RANGE_BYTES = 8_000_000
+SORT_BYTES = 8_000_000
 
 _MESSAGE = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("docs", pa.binary()),
                       ("places", pa.binary())])
@@ -67,13 +67,13 @@ def _deal(width: int, ranges: int):
             del found
             order, repeated = _repeats(hashes, docs)
             hashes, docs, places = hashes[order], docs[order], places[order].astype(np.uint32)
-            kept = ~repeated
-            rows = [(part, hashes[kept][a:b], docs[kept][a:b], places[kept][a:b])
-                    for part, a, b in cuts(hashes[kept], limits)]
-            rows += [(-1 - part, hashes[repeated][own], docs[repeated][own], places[repeated][own])
-                     for part, own in document_ranges(docs[repeated], ranges)]
-            for part, *values in rows:
-                yield pa.record_batch([[part], *([ww.pack(x)] for x in values)], schema=_MESSAGE)
+            firsts = [x[~repeated] for x in (hashes, docs, places)]
+            known = [x[repeated] for x in (hashes, docs, places)]
+            del hashes, docs, places
+            for part, a, b in cuts(firsts[0], limits):
+                yield pa.record_batch([[part], *([ww.pack(x[a:b])] for x in firsts)], schema=_MESSAGE)
+            for part, own in document_ranges(known[1], ranges):
+                yield pa.record_batch([[-1 - part], *([ww.pack(x[own])] for x in known)], schema=_MESSAGE)
 
     return deal
 
