@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from pitwall.llm import word_windows as ww
 
@@ -122,17 +123,27 @@ def _gather(table: pa.Table) -> pa.Table:
                      pa.array([places[a:b].tobytes() for a, b in cut], pa.binary())], schema=_REPEATS)
 
 
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in a form that moves through a shuffle at less than half of their size."""
+    writer = ZstdCompressor()
+    for batch in (part for batch in batches for part in ww.text_slices(batch, SORT_BYTES)):
+        packed = [writer.compress((text or "").encode()) for text in batch.column("text").to_pylist()]
+        yield pa.record_batch([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+
 def _keep(width: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in ww.text_slices(batch, SORT_BYTES)):
+        reader = ZstdDecompressor()
+        for batch in (part for batch in batches for part in ww.text_slices(batch, SORT_BYTES // 4, "packed")):
             repeats = zip(batch.column("hashes").to_pylist(), batch.column("places").to_pylist(), strict=True)
-            texts = batch.column("text")
+            packed = batch.column("packed")
             totals, removed, kept = [], [], []
             for row, (hashes, places) in enumerate(repeats):
-                words = (texts[row].as_py() or "").encode().split()
+                text = reader.decompress(packed[row].as_py())
+                words = text.split()
                 totals.append(len(words))
                 if hashes:
-                    gone = _covered(texts.slice(row, 1), hashes, places, width, len(words))
+                    gone = _covered(pa.array([text]).cast(pa.string()), hashes, places, width, len(words))
                     words = [w for w, g in zip(words, gone, strict=True) if not g]
                 removed.append(totals[-1] - len(words))
                 kept.append(b" ".join(words).decode())
@@ -170,7 +181,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
     repeats = (docs.where("doc_id is not null and text is not null").mapInArrow(_deal(width, ranges), message)
                .groupBy("part").applyInArrow(_judge(ranges), message)
                .groupBy("part").applyInArrow(_gather, "doc_id long, hashes binary, places binary"))
-    return docs.join(repeats, "doc_id", "left").mapInArrow(_keep(width), _KEPT)
+    packed = docs.mapInArrow(_shrink, "doc_id long, packed binary")
+    return packed.join(repeats, "doc_id", "left").mapInArrow(_keep(width), _KEPT)
 
 
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,9 +89,9 @@ def words_of(texts: pa.Array, alphabet: tuple[np.ndarray, np.ndarray] = PLAIN) -
         first = last
 
 
-def text_slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``size`` bytes in ``text``, one row at least."""
-    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
+def text_slices(batch: pa.RecordBatch, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes in a column, one row at least."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
@@ -156,10 +156,16 @@ def document_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as bytes, all lowest bytes first: columns of like bytes compress well in a shuffle."""
+    """Integers as bytes, all lowest bytes first: columns of like bytes compress well in a shuffle.
+
+    Hashes (unsigned 64-bit) are mostly sorted, so each is stored as its difference from the one before.
+    """
+    if values.dtype == np.uint64:
+        values = np.diff(values, prepend=np.uint64(0))
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=np.uint64) if kind is np.uint64 else values
