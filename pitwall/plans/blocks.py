@@ -20,7 +20,7 @@ from pitwall.operators.ranking import (agg_conditional_count, agg_count, agg_cou
                                        agg_global_max, agg_having, agg_max, agg_sum,
                                        dense_rank_desc)
 from pitwall.plans.marts import CALCULATED_RACE_RESULTS_SQL, CURRENT_FEEDS_SQL, join_inner, join_star
-from pitwall.plans.processed import (add_lineage, current_circuits, current_constructors,
+from pitwall.plans.processed import (add_ingestion_date, add_lineage, current_circuits, current_constructors,
                                      current_drivers, current_races, current_results)
 from pitwall.layout import run_layout
 from pitwall.plans.employees import export_csv
@@ -55,6 +55,10 @@ def lineage_columns(spark, source_dir):
                        "2021-03-21")
 
 
+def circuits_with_load_time(spark, source_dir):
+    return add_ingestion_date(_t(spark, source_dir, "circuits"))
+
+
 def select_expr(spark, source_dir):
     return _t(spark, source_dir, "races").selectExpr(
         "raceId AS race_id", "year AS race_year", "round * 100 + year % 100 AS round_code",

@@ -29,8 +29,9 @@ STATUS_SCHEMA = "feed STRING, status STRING, row_count BIGINT"
 
 
 def load_time() -> dt.datetime:
-    """One load time for a run, taken once on the driver (UTC wall clock)."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """One load time for a run, taken once on the driver. It carries its time
+    zone, so that it stays the same instant whatever zone the host is set to."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def ingest_feed(spark: SparkSession, layout: Layout, feed: str, raw_root: str,

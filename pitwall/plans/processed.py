@@ -28,14 +28,17 @@ def add_lineage(df: DataFrame, data_source: str = "", file_date: str | None = No
 
 def add_ingestion_date(df: DataFrame, name: str = "ingestion_date", at=None) -> DataFrame:
     """Stamp each row with the load time; one value for the whole run."""
-    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return df.withColumn(name, value)
+    return df.withColumn(name, load_stamp(at))
+
+
+def load_stamp(at=None) -> Column:
+    """The load time ``at``, by default the time at which the query starts."""
+    return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
 
 
 def _lineage(data_source: str, at) -> list[Column]:
-    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return [F.lit(data_source).cast("string").alias("data_source"), F.col("file_date"),
-            stamp.alias("ingestion_date")]
+            load_stamp(at).alias("ingestion_date")]
 
 
 def clean_circuits(df: DataFrame, data_source: str = "", at=None) -> DataFrame:

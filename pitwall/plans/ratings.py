@@ -70,4 +70,6 @@ def beat_graph_pagerank(results: DataFrame, damping: float = 0.85, tolerance: fl
         state, dangling = new.drop("previous"), check["dangling"]
         if check["change"] is None or check["change"] <= tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
     return state.select(F.col("driverId").alias("driver_id"), "score")
