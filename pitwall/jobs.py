@@ -25,18 +25,27 @@ def _processed(spark: SparkSession, source_dir: str, *names: str) -> list[DataFr
     return [processed_view(spark, source_dir, n) for n in names]
 
 
+def race_results_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The race_results mart as a lazy plan, for jobs that only read it."""
+    return marts.race_results(*_processed(spark, source_dir, *MART_FEEDS))
+
+
+def calculated_race_results_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calculated_race_results mart as a lazy plan, for jobs that only read it."""
+    return marts.calculated_race_results(
+        *_processed(spark, source_dir, "results", "drivers", "constructors", "races"))
+
+
 def build_race_results(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
     """Replace presentation folder race_results and return it as stored."""
-    mart = marts.race_results(*_processed(spark, source_dir, *MART_FEEDS))
-    return write_presentation_folder(spark, mart, layout, "race_results")
+    return write_presentation_folder(spark, race_results_view(spark, source_dir), layout, "race_results")
 
 
 def build_calculated_race_results(spark: SparkSession, source_dir: str,
                                   layout: Layout) -> DataFrame:
     """Replace presentation table calculated_race_results and return it."""
-    calc = marts.calculated_race_results(
-        *_processed(spark, source_dir, "results", "drivers", "constructors", "races"))
-    return write_presentation_table(spark, calc, layout, "calculated_race_results")
+    return write_presentation_table(spark, calculated_race_results_view(spark, source_dir), layout,
+                                    "calculated_race_results")
 
 
 # Marts and standings.
@@ -61,22 +70,18 @@ def constructor_standings(spark: SparkSession, source_dir: str,
 
 
 def season_points_rank(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    layout = run_layout(spark, "season_points_rank")
-    return standings.season_points_rank(build_race_results(spark, source_dir, layout), year)
+    return standings.season_points_rank(race_results_view(spark, source_dir), year)
 
 
 def season_champions(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = run_layout(spark, "season_champions")
-    mart = build_race_results(spark, source_dir, layout)
+    mart = race_results_view(spark, source_dir)
     return standings.season_champions(standings.driver_standings(mart),
                                       standings.constructor_standings(mart))
 
 
 def race_in_years_by_points(spark: SparkSession, source_dir: str, race_name: str | None = None,
                             years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
-    layout = run_layout(spark, "race_in_years_by_points")
-    return standings.race_in_years_by_points(build_race_results(spark, source_dir, layout),
-                                             race_name, years)
+    return standings.race_in_years_by_points(race_results_view(spark, source_dir), race_name, years)
 
 
 def calculated_race_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,39 +89,38 @@ def calculated_race_results(spark: SparkSession, source_dir: str) -> DataFrame:
                                          run_layout(spark, "calculated_race_results"))
 
 
-def _dominance(spark: SparkSession, source_dir: str, label: str, group: str,
+def _dominance(spark: SparkSession, source_dir: str, group: str,
                years: tuple[int, int] | None, min_races: int) -> DataFrame:
-    calc = build_calculated_race_results(spark, source_dir, run_layout(spark, label))
-    return dominance.dominance(calc, group, min_races, years)
+    return dominance.dominance(calculated_race_results_view(spark, source_dir), group, min_races, years)
 
 
 def dominant_drivers_all_time(spark: SparkSession, source_dir: str,
                               min_races: int = dominance.MIN_DRIVER_FINISHES) -> DataFrame:
-    return _dominance(spark, source_dir, "dominant_drivers", "driver_name", None, min_races)
+    return _dominance(spark, source_dir, "driver_name", None, min_races)
 
 
 def dominant_drivers_2011_2020(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dominance(spark, source_dir, "dominant_drivers", "driver_name", (2011, 2020),
+    return _dominance(spark, source_dir, "driver_name", (2011, 2020),
                       dominance.MIN_DRIVER_FINISHES)
 
 
 def dominant_drivers_2001_2010(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dominance(spark, source_dir, "dominant_drivers", "driver_name", (2001, 2010),
+    return _dominance(spark, source_dir, "driver_name", (2001, 2010),
                       dominance.MIN_DRIVER_FINISHES)
 
 
 def dominant_teams_all_time(spark: SparkSession, source_dir: str,
                             min_races: int = dominance.MIN_TEAM_FINISHES) -> DataFrame:
-    return _dominance(spark, source_dir, "dominant_teams", "team_name", None, min_races)
+    return _dominance(spark, source_dir, "team_name", None, min_races)
 
 
 def dominant_teams_2011_2020(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dominance(spark, source_dir, "dominant_teams", "team_name", (2011, 2020),
+    return _dominance(spark, source_dir, "team_name", (2011, 2020),
                       dominance.MIN_TEAM_FINISHES)
 
 
 def dominant_teams_2001_2011(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dominance(spark, source_dir, "dominant_teams", "team_name", (2001, 2011),
+    return _dominance(spark, source_dir, "team_name", (2001, 2011),
                       dominance.MIN_TEAM_FINISHES)
 
 

@@ -32,9 +32,18 @@ def competition_rank_asc(df: DataFrame, partition: Sequence[str], order_asc: Seq
 
 def dense_rank_desc(df: DataFrame, partition: Sequence[str], order_desc: Sequence[str],
                     name: str = "rank") -> DataFrame:
-    """Dense rank from the highest value: 1, 1, 2 (no gaps)."""
+    """Dense rank from the highest value: 1, 1, 2 (no gaps); NULL values rank last.
+
+    Only distinct values are sorted; the rows get their rank by a join, so a
+    partition that holds a large share of all rows is never sorted in one task.
+    """
+    keys = [*partition, *order_desc]
+    values = df.select(*keys).distinct()
     w = Window.partitionBy(*partition).orderBy(*_desc(order_desc))
-    return df.withColumn(name, F.dense_rank().over(w))
+    ranks = values.withColumn(name, F.dense_rank().over(w)).select(
+        *[F.col(k).alias(f"__{i}") for i, k in enumerate(keys)], name)
+    same = [F.col(k).eqNullSafe(F.col(f"__{i}")) for i, k in enumerate(keys)]
+    return df.join(ranks, same).select(*df.columns, name)
 
 
 def nth_distinct_value_rows(df: DataFrame, group: Sequence[str], value: str, n: int = 2,

@@ -26,6 +26,11 @@ def _laps(lap_times: DataFrame, *cols: str) -> DataFrame:
     return distinct_laps(lap_times.select(*keep)).drop("file_date")
 
 
+def _by_car(lap_times: DataFrame) -> DataFrame:
+    """Laps dealt by race and driver, so that removing copies and the work per car share one shuffle."""
+    return lap_times.repartition("raceId", "driverId")
+
+
 def _timed(lap_times: DataFrame, *cols: str) -> DataFrame:
     return _laps(lap_times, "milliseconds", *cols).filter(F.col("milliseconds").isNotNull())
 
@@ -59,15 +64,14 @@ def driver_season_pace(lap_times: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def laps_led(lap_times: DataFrame) -> DataFrame:
-    laps = _laps(lap_times, "position")
-    led = laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
-        F.count_if(F.coalesce(F.col("position") == 1, F.lit(False))).alias("laps_led"))
-    return led.filter(F.col("laps_led") >= 1)
+    led = _laps(lap_times.filter(F.col("position") == 1))
+    return led.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
+        F.count(F.lit(1)).alias("laps_led"))
 
 
 def position_changes(lap_times: DataFrame) -> DataFrame:
     """Places gained and lost between consecutive laps of each car."""
-    laps = _laps(lap_times, "position")
+    laps = _laps(_by_car(lap_times), "position")
     w = Window.partitionBy("raceId", "driverId").orderBy("lap")
     prev_lap, prev_pos = F.lag("lap").over(w), F.lag("position").over(w)
     steps = laps.select("raceId", "driverId",
@@ -93,7 +97,7 @@ def lap_time_outliers(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
 
 
 def lap_time_consistency(lap_times: DataFrame) -> DataFrame:
-    laps = _timed(lap_times).filter(F.col("lap") != 1)
+    laps = _timed(_by_car(lap_times)).filter(F.col("lap") != 1)
     stats = laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
         F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("mean_ms"),
         F.stddev_samp("milliseconds").alias("stddev_ms"))

@@ -29,6 +29,12 @@ def current(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     return latest_per_key(df.select(*keep), [key], ("file_date",)).drop("file_date")
 
 
+def distinct_races(races: DataFrame, *cols: str) -> DataFrame:
+    """One row per race: rows equal in ``race_id`` are copies. Unlike the choice of a latest version,
+    this lets a filter on the year reach the scan."""
+    return races.select("race_id", *cols).distinct()
+
+
 def join_inner(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
     return left.join(right, on, "inner")
 
@@ -45,7 +51,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
     """The wide race-results mart (one row per current, fully known result)."""
     res = current(results, "result_id", ["race_id", "driver_id", "constructor_id", "position",
                                          "grid", "fastest_lap", "points"])
-    rac = current(races, "race_id", ["race_year", "name", "race_timestamp", "circuit_id"])
+    rac = distinct_races(races, "race_year", "name", "race_timestamp", "circuit_id")
     cir = current(circuits, "circuit_id", ["location"])
     drv = current(drivers, "driver_id", ["full_name", "nationality"])
     con = current(constructors, "constructor_id", ["name"])
@@ -71,7 +77,7 @@ def calculated_race_results(results: DataFrame, drivers: DataFrame, constructors
                                          "points"]).filter(F.col("position") <= top_n)
     drv = current(drivers, "driver_id", ["full_name"])
     con = current(constructors, "constructor_id", ["name"])
-    rac = current(races, "race_id", ["race_year"])
+    rac = distinct_races(races, "race_year")
     star = join_star(res, [(drv, "driver_id"), (con, "constructor_id"), (rac, "race_id")])
     return star.select(
         "race_year", F.col("name").alias("team_name"), F.col("full_name").alias("driver_name"),

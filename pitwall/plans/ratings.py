@@ -52,6 +52,7 @@ def beat_graph_pagerank(results: DataFrame, damping: float = 0.85, tolerance: fl
     base = (1.0 - damping) / nodes
     state = out_weight.select("driverId", "w", F.lit(1.0 / nodes).alias("score"))
     dangling = stats["dangling"] / nodes
+    rows = rows.repartition("raceId").persist()  # every iteration reads the races where they lie
     worse = Window.partitionBy("raceId").orderBy("position").rangeBetween(
         1, Window.unboundedFollowing)
     for _ in range(max_iterations):
@@ -72,4 +73,5 @@ def beat_graph_pagerank(results: DataFrame, damping: float = 0.85, tolerance: fl
             break
     else:
         raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
+    rows.unpersist()
     return state.select(F.col("driverId").alias("driver_id"), "score")

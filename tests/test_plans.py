@@ -49,3 +49,15 @@ def test_no_python_workers_in_marts(spark, sf_small):
                jobs.lap_time_outliers(spark, sf_small), jobs.stint_lengths(spark, sf_small)):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_rankings_read_the_mart_without_storing_it(spark, sf_small):
+    text = formatted(jobs.season_points_rank(spark, sf_small, 2019))
+    assert re.search(r"races\.parquet\]\s+PushedFilters: \[[^\]]*EqualTo\(year,2019\)", text), text
+    assert "presentation" not in formatted(jobs.dominant_teams_2011_2020(spark, sf_small))
+
+
+def test_work_per_car_takes_one_shuffle(spark, sf_small):
+    rows = read_table(spark, sf_small, "lap_times")
+    for df in (laps.lap_time_consistency(rows), laps.position_changes(rows)):
+        assert len(re.findall(r"Exchange hashpartitioning", plan(df))) == 1
