@@ -140,28 +140,23 @@ def _count(ranges: int):
     return count
 
 
-def _gather(table: pa.Table) -> pa.Table:
-    """One row for each document of a range: its shared shingles, those with the fewest holders first."""
-    shingles, docs, holders = unpacked(table, shingles=np.uint64, docs=np.int64, holders=np.uint8)
-    order = np.lexsort((shingles, holders, docs))
-    shingles, docs = shingles[order], docs[order]
-    runs = run_bounds(docs)
-    return pa.table({"doc_id": docs[runs[:-1]], "shared": pa.array(
-        [shingles[a:b].tobytes() for a, b in zip(runs[:-1], runs[1:], strict=True)], pa.binary())})
-
-
 def _leading(threshold: int):
-    """The shared shingles among each set's first ones, where the shingles that it alone holds come first."""
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for doc, size, shared in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                shingles = np.frombuffer(shared, np.int64)
-                first = len(shingles) - -(-threshold * size // 100) + 1
+    """The shared shingles among each set's first ones: those with the fewest holders first, after the shingles
+    that it alone holds. Takes the shared shingles and the set sizes of one document range."""
+    def leading(table: pa.Table, sizes: pa.Table) -> pa.Table:
+        names, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if table.num_rows and sizes.num_rows:
+            shingles, docs, holders = unpacked(table, shingles=np.uint64, docs=np.int64, holders=np.uint8)
+            order = np.lexsort((shingles, holders, docs))
+            shingles, docs = shingles[order].view(np.int64), docs[order]
+            ids = sizes.column("doc_id").to_numpy()
+            begins, ends = (np.searchsorted(docs, ids, side) for side in ("left", "right"))
+            for doc, size, begin, end in zip(ids, sizes.column("n_shingles").to_pylist(), begins, ends, strict=True):
+                first = end - begin - -(-threshold * size // 100) + 1
                 if first > 0:
-                    found.append(shingles[:first])
-                    docs.append(np.full(len(found[-1]), doc, np.int64))
-            yield pa.record_batch([np.concatenate(found), np.concatenate(docs)], names=["shingle", "doc_id"])
+                    found.append(shingles[begin:min(begin + first, end)])
+                    names.append(np.full(len(found[-1]), doc, np.int64))
+        return pa.table({"shingle": np.concatenate(found), "doc_id": np.concatenate(names)})
 
     return leading
 
@@ -264,9 +259,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, threshold
     shared = (docs.where("doc_id is not null and text is not null")
               .mapInArrow(_deal(width, ranges), "part long, shingles binary, docs binary")
               .groupBy("part").applyInArrow(_count(ranges), "part long, shingles binary, docs binary, holders binary")
-              .groupBy("part").applyInArrow(_gather, "doc_id long, shared binary"))
-    leading = (heads.join(shared, "doc_id").select("doc_id", "n_shingles", "shared")
-               .mapInArrow(_leading(threshold), "shingle long, doc_id long").checkpoint())
+              .groupBy("part"))
+    sizes = heads.withColumn("part", F.pmod("doc_id", F.lit(ranges).cast("long"))).groupBy("part")
+    leading = shared.cogroup(sizes).applyInArrow(_leading(threshold), "shingle long, doc_id long").checkpoint()
     least = leading.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("top > b")
     regions = connected_components(leading.join(least, "shingle").select(F.col("doc_id").alias("a"), "b"))
 
