@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import word_windows as ww
 
-#: 1: the word must agree; 0: it is ignored.
-MASKS = ("1111111", "11011011101", "1101100110011")
+#: 1: the word must agree; 0: it is ignored. A verified stretch has more than two equal words for each replaced one,
+#: counted from its begin up to any of its words. So at most one of its first six words is replaced, and none of the
+#: first three: one of these masks fits every stretch where it begins.
+MASKS = ("111011", "111101", "11111")
 MIN_WORDS = 13
+#: Shorter items are never sought: such phrases also occur by chance.
+MIN_ITEM_WORDS = 7
 #: A shorter item counts as leaked when this share of its words is found.
 MIN_SHARE = 0.8
 MISMATCH_COST = 2
@@ -55,7 +59,7 @@ def build_index(texts: list[str | None], masks: tuple[str, ...] = MASKS) -> Inde
              for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
     seeds = []
     for mask in masks:
-        hashes = [seed_hashes(x, mask) for x in items]
+        hashes = [seed_hashes(x if len(x) >= MIN_ITEM_WORDS else x[:0], mask) for x in items]
         owners = np.repeat(np.arange(len(items)), [len(x) for x in hashes])
         places = np.concatenate([np.arange(len(x)) for x in hashes] or [np.zeros(0, np.int64)])
         values = np.concatenate(hashes or [np.zeros(0, np.uint64)])
