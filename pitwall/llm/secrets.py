@@ -66,16 +66,13 @@ def _normal_tail(z: Column) -> Column:
 
 
 def randomness(token: Column) -> Column:
-    """P-value of the hypothesis that a token is random in its encoding, over the three tests (Bonferroni).
-
-    Null where the token suggests no encoding of random bytes: without a digit, or without a letter.
-    """
+    """P-value of the hypothesis that a token is random in its encoding, over the three tests (Bonferroni)."""
     body = F.regexp_replace(token, "=+$", "")
     result = F.lit(None).cast("double")
     for _, pattern, alphabet in reversed(ENCODINGS):
         plain = F.lower(body) if alphabet[0] == "0" else F.translate(body, "-_", "+/")
         result = F.when(body.rlike(pattern), _battery(_codes(plain, alphabet), len(alphabet))).otherwise(result)
-    return F.when(body.rlike("[0-9]") & body.rlike("[A-Za-z]"), result)
+    return result
 
 
 def _codes(text: Column, alphabet: str) -> Column:
@@ -127,7 +124,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     tokens = F.transform(apart, lambda t: F.struct(
         t["start"].alias("start"), F.lit(3).alias("rank"), t["end"].alias("end"), F.lit("random").alias("kind"),
         _class_of(F.length(t["value"])).alias("length"), randomness(t["value"]).alias("p")))
-    return docs.withColumn("_tokens", F.filter(tokens, lambda t: t["p"].isNotNull())).drop("_assign", "_access", "_hex", "_token")
+    return docs.withColumn("_tokens", tokens).drop("_assign", "_access", "_hex", "_token")
 
 
 def dismissal_limits(found: DataFrame, rate: float = FALSE_DISCOVERY) -> list[float]:
