@@ -23,6 +23,8 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 MIN_VALUE = 6
+#: What must be left of a token beside known forms to be tested itself.
+LONG_ENOUGH = "^[^=]{20}"
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings from the narrowest: name, pattern of the whole token, alphabet.
@@ -113,14 +115,29 @@ def _span(rank: int, kind: str) -> Callable[[Column], Column]:
                               F.lit(kind).alias("kind"))
 
 
+def _outside(token: Column, known: Column) -> Column:
+    """The pieces of a token that no known span covers. The spans are in order of their start."""
+    def piece(start: Column, end: Column) -> Column:
+        value = F.substring(token["value"], start - token["start"] + 1, F.greatest(end - start, F.lit(0)))
+        return F.array(F.struct(start.alias("start"), end.alias("end"), value.alias("value")))
+
+    touching = F.filter(known, lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.aggregate(
+        touching, F.struct(token["start"].alias("at"), none.alias("out")),
+        lambda a, k: F.struct(F.greatest(a["at"], k["end"]).alias("at"), F.concat(a["out"], piece(a["at"], k["start"])).alias("out")),
+        lambda a: F.concat(a["out"], piece(a["at"], token["end"])))
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Adds ``_known``, the spans of known forms, and ``_tokens``, other long tokens with their p-values."""
+    """Adds ``_known``, the spans of known forms, and ``_tokens``, long tokens outside them with their p-values."""
     text = F.coalesce("text", F.lit(""))
     docs = docs.withColumns({"_assign": F.filter(located(text, ASSIGN), lambda x: F.length(x["value"]) >= MIN_VALUE),
                              "_access": located(text, ACCESS), "_hex": located(text, HEX), "_token": located(text, TOKEN)})
     spans = [F.transform(f"_{kind}", _span(rank, kind)) for rank, kind in enumerate(("assign", "access", "hex"))]
     docs = docs.withColumn("_known", F.array_sort(F.concat(*spans)))
-    apart = F.filter("_token", lambda t: ~F.exists("_known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    pieces = F.flatten(F.transform("_token", lambda t: _outside(t, F.col("_known"))))
+    apart = F.filter(pieces, lambda t: t["value"].rlike(LONG_ENOUGH))
     tokens = F.transform(apart, lambda t: F.struct(
         t["start"].alias("start"), F.lit(3).alias("rank"), t["end"].alias("end"), F.lit("random").alias("kind"),
         _class_of(F.length(t["value"])).alias("length"), randomness(t["value"]).alias("p")))
