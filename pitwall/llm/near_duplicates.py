@@ -37,8 +37,10 @@ COMMON = 64
 REGION_SETS = 4_000
 
 _SETS = "doc_id long, n_shingles long, key_a long, key_b long"
-_MESSAGE = pa.schema([("part", pa.int64()), ("shingles", pa.binary()), ("docs", pa.binary())])
-_COUNTED = pa.schema([*_MESSAGE, ("holders", pa.binary())])
+_PACKED = [("part", pa.int64()), ("shingles", pa.binary()), ("docs", pa.binary())]
+#: ``common`` marks entries that stand for all holders of a common shingle.
+_MESSAGE = pa.schema([*_PACKED, ("common", pa.binary())])
+_COUNTED = pa.schema([*_PACKED, ("holders", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -107,16 +109,16 @@ def _deal(width: int, ranges: int):
             shingles, docs = shingles[order], docs[order]
             runs = run_bounds(shingles)
             common = np.repeat(np.diff(runs) >= COMMON, np.diff(runs))
-            if common.any():  # their holders are told here, and one nameless entry stands for them all
+            if common.any():  # their holders are told here, and one marked entry stands for them all
                 for part, own in document_ranges(docs[common], ranges):
-                    yield pa.record_batch([[-1 - part], [ww.pack(shingles[common][own])], [ww.pack(docs[common][own])]],
-                                          schema=_MESSAGE)
+                    yield pa.record_batch([[-1 - part], [ww.pack(shingles[common][own])], [ww.pack(docs[common][own])],
+                                           [ww.pack(np.zeros(len(own), bool))]], schema=_MESSAGE)
                 leads = np.zeros(len(shingles), bool)
                 leads[runs[:-1]] = True
-                docs = np.where(common, -1, docs)
-                shingles, docs = shingles[~common | leads], docs[~common | leads]
+                left = ~common | leads
+                shingles, docs, common = shingles[left], docs[left], common[left]
             for part, a, b in cuts(shingles, limits):
-                yield pa.record_batch([[part], [ww.pack(shingles[a:b])], [ww.pack(docs[a:b])]], schema=_MESSAGE)
+                yield pa.record_batch([[part], *([ww.pack(x[a:b])] for x in (shingles, docs, common))], schema=_MESSAGE)
 
     return deal
 
@@ -124,15 +126,15 @@ def _deal(width: int, ranges: int):
 def _count(ranges: int):
     """The shingles of one range that several documents hold, with the number of holders, dealt to document ranges."""
     def count(table: pa.Table) -> pa.Table:
-        shingles, docs = unpacked(table, shingles=np.uint64, docs=np.int64)
+        shingles, docs, common = unpacked(table, shingles=np.uint64, docs=np.int64, common=bool)
         holders = np.full(len(docs), COMMON, np.uint8)
         if table.column("part")[0].as_py() >= 0:
             order = np.argsort(shingles)
-            shingles, docs = shingles[order], docs[order]
+            shingles, docs, common = shingles[order], docs[order], common[order]
             runs = run_bounds(shingles)
-            counts = np.where(np.minimum.reduceat(docs, runs[:-1]) < 0, COMMON, np.minimum(np.diff(runs), COMMON))
+            counts = np.where(np.logical_or.reduceat(common, runs[:-1]), COMMON, np.minimum(np.diff(runs), COMMON))
             holders = np.repeat(counts, np.diff(runs)).astype(np.uint8)
-            shared = (holders > 1) & (docs >= 0)
+            shared = (holders > 1) & ~common
             shingles, docs, holders = shingles[shared], docs[shared], holders[shared]
         rows = [[part, *(ww.pack(x[own]) for x in (shingles, docs, holders))] for part, own in document_ranges(docs, ranges)]
         return pa.table([list(x) for x in zip(*rows, strict=True)] or [[]] * 4, schema=_COUNTED)
@@ -257,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, threshold
 
     ranges = range_count(docs)
     shared = (docs.where("doc_id is not null and text is not null")
-              .mapInArrow(_deal(width, ranges), "part long, shingles binary, docs binary")
+              .mapInArrow(_deal(width, ranges), "part long, shingles binary, docs binary, common binary")
               .groupBy("part").applyInArrow(_count(ranges), "part long, shingles binary, docs binary, holders binary")
               .groupBy("part"))
     sizes = heads.withColumn("part", F.pmod("doc_id", F.lit(ranges).cast("long"))).groupBy("part")
