@@ -283,6 +283,10 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest ``doc_id`` of its near-duplicate group."""
+    """The rows of ``docs`` whose document has the smallest ``doc_id`` of its near-duplicate group.
+
+    Of rows with the same ``doc_id`` and text one stays. Rows without a ``doc_id`` belong to no group: of those
+    with the same text one stays, whatever the other rows hold.
+    """
     later = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
