@@ -10,6 +10,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kb
                    "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head title script style noscript template iframe object svg canvas select textarea button".split())
+#: Elements that may stand in the head. Anything else ends it, also without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that a new one of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _WORDS = re.compile(r"[a-z]+")
@@ -32,6 +34,8 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.leave("head")
         if tag not in INLINE:
             self.cut()
             if tag == "body":
@@ -66,6 +70,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and data.strip():
+            self.leave("head")
         if not self.hidden:
             if not "".join(self.parts).strip():
                 self.path = self.stack[-1][1]
