@@ -23,7 +23,7 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 from pitwall.llm import word_windows as ww
 
 MIN_RUN_WORDS = 12
-#: Words of a tile. Shorter documents are one tile for all periods.
+#: Words of a tile: a power of two, twice the shortest run at least. Shorter documents are one tile for all periods.
 TILE_WORDS = 1 << 18
 TEXT_BYTES = 4_000_000
 
@@ -244,5 +244,6 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, tile_words: i
             .select(F.col("doc_id").alias("run_doc"), F.col("digest").alias("run_digest"), "runs"))
     packed = docs.mapInArrow(_pack, "doc_id long, digest long, packed binary")
     same = F.col("doc_id").eqNullSafe(F.col("run_doc")) & (F.col("digest") == F.col("run_digest"))
-    return packed.join(runs, same, "left").select("doc_id", "packed", "runs").mapInArrow(
-        _collapse, "doc_id long, runs array<struct<start:long,length:long,period:long>>, kept_text string")
+    kind = "array<struct<start:long,length:long,period:long>>"
+    return (packed.join(runs, same, "left").select("doc_id", "packed", F.coalesce("runs", F.array().cast(kind)).alias("runs"))
+            .mapInArrow(_collapse, f"doc_id long, runs {kind}, kept_text string"))
