@@ -9,6 +9,7 @@ that it shares with the word before.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -25,9 +26,12 @@ from pitwall.llm.word_windows import text_slices
 
 SPACE = "▁"
 MODEL_NAME = "piece_bpe_32k.model"
-#: Remembered answers on pairs of pieces, and remembered words, at most.
-MAX_PAIRS = 1_000_000
-MAX_WORDS = 800_000
+#: Remembered answers on pairs of pieces, and remembered words, at most: about 100 MB together, dropped with the task.
+MAX_PAIRS = 250_000
+MAX_WORDS = 600_000
+#: Text that is encoded at a time, and rows that are decoded at a time.
+BATCH_BYTES = 8_000_000
+DECODE_ROWS = 500
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 
@@ -64,25 +68,44 @@ class Vocabulary:
                 self.output.append(piece.replace(SPACE, " ").encode())
         sizes: dict[str, set[int]] = {}
         for piece in self.ids:
-            sizes.setdefault(piece[-2:], set()).add(len(piece))
-        #: Lengths of the pieces that end with two given characters.
+            for end in {piece[-2:], piece[-3:]}:
+                sizes.setdefault(end, set()).add(len(piece))
+        for end in sizes:
+            if len(end) == 3:  # with those of the pieces that are shorter than the end
+                sizes[end] |= {size for size in (2, 1) if end[-size:] in self.ids}
+        #: Lengths of the pieces that end with two or three given characters.
         self.sizes = {end: tuple(sorted(found | {1}, reverse=True)) for end, found in sizes.items()}
         joined = {b for piece in self.ids for a, b in zip(piece, piece[1:]) if a.isalpha()}
         self.apart = "".join(c for c in self.ids if len(c) == 1 and c != SPACE and not c.isalnum() and c not in joined)
+        self.growth: dict[str, tuple[list, list]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drops the remembered words and pairs, and with them most of the memory."""
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.last: list[str] = [""]
         self.word = ""
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces of a short text, by joining the best neighbours until none can be joined."""
-        parts = list(text)
-        while True:
-            joined = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joined:
-                return parts
-            _, i = min(joined)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    def grown(self, piece: str) -> tuple[list, list] | None:
+        """How merging builds a piece, seen from its two ends: the part at the left and at the right end after each
+        merge that changes it, latest first, with the merge's cost. None if merging does not build the piece."""
+        if piece not in self.growth:
+            parts = list(piece)
+            left, right = [(-math.inf, parts[0])], [(-math.inf, parts[-1])]
+            while len(parts) > 1:
+                joined = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+                if not joined:
+                    break
+                cost, i = min(joined)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                # Costs of later merges may be lower; what counts is when a merge can happen.
+                if i == 0:
+                    left.append((max(cost, left[-1][0]), parts[0]))
+                if i == len(parts) - 1:
+                    right.append((max(cost, right[-1][0]), parts[-1]))
+            self.growth[piece] = (left[::-1], right[::-1]) if len(parts) == 1 else None
+        return self.growth[piece]
 
     def follows(self, before: str, piece: str) -> bool:
         """Whether merging leaves the two pieces apart, and whole."""
@@ -90,10 +113,31 @@ class Vocabulary:
         if found is None:
             if len(self.pairs) >= MAX_PAIRS:
                 self.pairs.clear()
-            found = self.merge(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = found
+            found = self.pairs[before, piece] = self._apart(before, piece)
         return found
 
+    def _apart(self, before: str, piece: str) -> bool:
+        """Goes back through the merges that change the parts beside the border, to see whether those ever join."""
+        own = self.grown(piece)
+        if not before or own is None:
+            return own is not None
+        other = self.grown(before)
+        if other is None:
+            return False
+        i, j, limit, tie = 0, 0, math.inf, False
+        while True:
+            (a, left), (b, right) = other[1][i], own[0][j]
+            cost = -self.scores.get(left + right, -math.inf)
+            if cost < limit or (tie and cost == limit < math.inf):
+                return False
+            if a == b == -math.inf:
+                return True
+            # Of equal merges the left one comes first: one in the piece before, then the border, then one in the piece.
+            if a > b:
+                i, limit, tie = i + 1, a, False
+            else:
+                j, limit, tie = j + 1, b, True
+
     def walk(self, word: str) -> list[int]:
         """Ids of one word; continues from the longest prefix that it shares with the word before."""
         last, scores, pairs, sizes, old = self.last, self.scores, self.pairs, self.sizes, self.word
@@ -102,7 +146,8 @@ class Vocabulary:
             same += 1
         del last[same + 1:]
         for end in range(same + 1, len(word) + 1):
-            for size in sizes.get(word[end - 2:end] if end > 1 else word[0], (1,)):
+            ending = word[end - 3:end] if end > 2 else word[:end]
+            for size in sizes.get(ending) or sizes.get(ending[-2:], (1,)):
                 if size <= end and (piece := word[end - size:end]) in scores:
                     before = last[end - size]
                     known = pairs.get((before, piece))
@@ -150,13 +195,22 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def _token_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file; by default the one in the folder that ``TOKENIZER_DIR`` names."""
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_NAME)).read_bytes()
 
 
-def encode_texts(docs: DataFrame, model: bytes, batch_bytes: int = 8_000_000) -> DataFrame:
-    """Every row with ``token_ids`` instead of ``text``. Null and empty texts have no tokens."""
+def encode_texts(docs: DataFrame, model: bytes, keep_text: bool = False, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Every row with ``token_ids`` instead of ``text``. Null and empty texts have no tokens.
+
+    With ``keep_text``, ``text`` comes last: what the tokens decode to, as ``decode_tokens`` gives it, without another
+    pass over them; a null text thus becomes an empty one. Repeated rows stay; a column named ``token_ids`` is replaced.
+    """
     rest = [c for c in docs.columns if c not in ("text", "token_ids")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,23 +218,27 @@ def encode_texts(docs: DataFrame, model: bytes, batch_bytes: int = 8_000_000) ->
         for batch in batches:
             for part in text_slices(batch, batch_bytes):
                 ids = vocabulary.encode(part.column("text").to_pylist())
-                offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.record_batch([*(part.column(c) for c in rest), lists], names=[*rest, "token_ids"])
-
-    kinds = docs.select(*rest, F.array().cast("array<int>").alias("token_ids")).schema
+                columns = [*(part.column(c) for c in rest), _token_lists(ids)]
+                if keep_text:
+                    columns.append(pa.array([vocabulary.decode(x.tolist()) for x in ids], pa.string()))
+                yield pa.record_batch(columns, names=names)
+        vocabulary.forget()
+
+    names = [*rest, "token_ids", *["text"] * keep_text]
+    kinds = docs.select(*rest, F.array().cast("array<int>").alias("token_ids"), F.lit("").alias("text")).select(*names).schema
     return docs.select(*rest, "text").mapInArrow(encode, kinds)
 
 
 def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Every row with the ``text`` of its ``token_ids`` added. The vocabulary's mark for a space reads as a space."""
+    """Every row with the ``text`` of its ``token_ids`` added; a column of that name is replaced. Null and empty lists
+    give empty texts. The vocabulary's mark for a space reads as a space."""
     rest = [c for c in encoded.columns if c != "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
-        for batch in batches:
-            texts = [vocabulary.decode(ids or ()) for ids in (x.as_py() for x in batch.column("token_ids"))]
-            yield pa.record_batch([*(batch.column(c) for c in rest), pa.array(texts, pa.string())], names=[*rest, "text"])
+        for part in (batch.slice(i, DECODE_ROWS) for batch in batches for i in range(0, batch.num_rows, DECODE_ROWS)):
+            texts = [vocabulary.decode(ids or ()) for ids in (x.as_py() for x in part.column("token_ids"))]
+            yield pa.record_batch([*(part.column(c) for c in rest), pa.array(texts, pa.string())], names=[*rest, "text"])
 
     return encoded.select(*rest).mapInArrow(decode, encoded.select(*rest, F.lit("").alias("text")).schema)
 
@@ -189,4 +247,4 @@ def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tokens of every document, and the text that they decode to."""
     model = read_model()
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    return decode_tokens(encode_texts(docs, model), model).select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "text")
+    return encode_texts(docs, model, keep_text=True).select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "text")
