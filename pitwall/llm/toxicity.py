@@ -1,7 +1,7 @@
 """A toxicity classifier trained without hand labels.
 
 Many weak voters look at each text: word lists of insults and threats in four languages, patterns of
-their use, and signs of a clean text. A generative label model estimates from the votes on all documents
+their use, ways of writing that go with a quarrel, and signs of a clean text. A generative label model estimates from the votes on all documents
 how often texts are toxic, how each voter behaves on either kind, and which voters repeat each other; its
 posterior labels train a linear classifier on the texts' words, which also finds words that no list has.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,14 @@ LEXICONS = {
     "french": "imbécile crétin connard connasse salaud merde ordure minable dégoûtant abruti débile putain",
     "spanish": "idiota imbécil estúpido estúpida basura asqueroso patético inútil gilipollas cabrón mierda escoria",
 }
-#: Votes of a text: each lexicon, then several lexicons at once, several hits close together, no hit at all.
-VOTERS = (*LEXICONS, "several_lists", "repeated_hits", "no_hit")
+#: Words that speak to the reader.
+ADDRESS = "you your yours yourself u ur du dich dir dein deine tu te toi ton ta vous votre tú ti tus usted"
+#: Votes of a text: each lexicon, then several lexicons at once, several hits, a text that keeps addressing its reader,
+#: words in capitals, repeated exclamation marks, and no hit at all.
+VOTERS = (*LEXICONS, "several_lists", "repeated_hits", "address", "capitals", "exclamations", "no_hit")
+#: Shares of all words from which a text counts as addressing its reader, or as written in capitals.
+MIN_ADDRESS = 0.05
+MIN_CAPITALS = 0.3
 #: A vote against toxicity needs this many words to rest on.
 MIN_CLEAN_WORDS = 10
 FIT_DOCS = 8_000
@@ -46,6 +53,7 @@ def _letter_hashes(words: list[str]) -> np.ndarray:
     return next(ww.words_of(pa.array([" ".join(words)]), ww.LETTERS)).hashes
 
 
+@cache
 def _lexicon_table() -> tuple[np.ndarray, np.ndarray]:
     """Sorted word hashes and, for each, the lexicons that have the word, as bits."""
     bits: dict[int, int] = {}
@@ -66,6 +74,30 @@ def _looked_up(words: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nda
     return at[found], place[found]
 
 
+def _per_text(words: ww.Words, marked: np.ndarray) -> np.ndarray:
+    """How many of the marked words each text has."""
+    sums = np.concatenate(([0], np.cumsum(marked)))
+    return sums[words.bounds[1:]] - sums[words.bounds[:-1]]
+
+
+def _manners(words: ww.Words) -> list[np.ndarray]:
+    """Which texts address their reader, are written in capitals, or exclaim, whatever words they use."""
+    sizes = np.maximum(words.counts, MIN_CLEAN_WORDS)
+    spoken = np.isin(words.hashes, _address_hashes())
+    capital = np.concatenate(([0], np.cumsum((words.data >= 65) & (words.data <= 90))))
+    lengths = words.ends - words.starts
+    shouted = (lengths >= 3) & (capital[words.ends] - capital[words.starts] == lengths)
+    marks = words.data == ord("!")
+    marks = np.concatenate(([0], np.cumsum(marks & np.append(False, marks[:-1]))))
+    exclaimed = marks[words.offsets[1:]] - marks[words.offsets[:-1]]
+    return [_per_text(words, spoken) >= MIN_ADDRESS * sizes, _per_text(words, shouted) >= MIN_CAPITALS * sizes, exclaimed >= 2]
+
+
+@cache
+def _address_hashes() -> np.ndarray:
+    return _letter_hashes(ADDRESS.split())
+
+
 def votes(texts: pa.Array) -> np.ndarray:
     """For each text, the voters that vote, as bits in the order of ``VOTERS``. All but the last vote "toxic"."""
     table, bits = _lexicon_table()
@@ -77,9 +109,9 @@ def votes(texts: pa.Array) -> np.ndarray:
         np.bitwise_or.at(own, owners, bits[place])
         hits = np.bincount(owners, minlength=len(own))
         lists = sum((own >> i) & 1 for i in range(len(LEXICONS)))
-        own |= (lists >= 2).astype(np.int64) << len(LEXICONS)
-        own |= (hits >= 3).astype(np.int64) << len(LEXICONS) + 1
-        own |= ((hits == 0) & (words.counts >= MIN_CLEAN_WORDS)).astype(np.int64) << len(LEXICONS) + 2
+        signs = [lists >= 2, hits >= 3, *_manners(words), (hits == 0) & (words.counts >= MIN_CLEAN_WORDS)]
+        for place, sign in enumerate(signs, len(LEXICONS)):
+            own |= sign.astype(np.int64) << place
         result[words.first:words.first + len(own)] = own
     return result
 
@@ -122,46 +154,53 @@ class Model:
     bias: float
 
 
-def fit(texts: pa.Array, posterior: np.ndarray, vocabulary: int = VOCABULARY, steps: int = 400) -> Model:
-    """A logistic model of the posterior labels on which words a text has.
+def telling_words(described: DataFrame, vocabulary: int = VOCABULARY) -> list[int]:
+    """Hashes of the words whose presence speaks best for a toxic text, at most ``vocabulary``.
 
-    The vocabulary is the words whose presence speaks best for a toxic text; others have no weight, so that
-    long texts do not add up noise or hide a few insults.
+    Takes ``posterior, words``: how likely each text is toxic, and its distinct words.
     """
-    pairs = [(w.hashes, np.repeat(np.arange(len(w.counts)) + w.first, w.counts)) for w in ww.words_of(texts, ww.LETTERS)]
-    hashes, owners = (np.concatenate(x) for x in zip(*pairs, strict=True))
-    words, codes = np.unique(hashes, return_inverse=True)
-    cells = np.unique(codes * len(texts) + owners)
-    codes, owners = cells // len(texts), cells % len(texts)
-    toxic, clean = np.bincount(codes, posterior[owners], len(words)), np.bincount(codes, 1 - posterior[owners], len(words))
-    rate = (toxic + 0.5) / (posterior.sum() + 1), (clean + 0.5) / ((1 - posterior).sum() + 1)
-    gain = (toxic + clean >= 5) * (rate[0] > rate[1]) * (rate[0] - rate[1]) * np.log(rate[0] / rate[1])
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:vocabulary])
-    chosen = chosen[gain[chosen] > 0]
-    place = np.full(len(words), -1)
-    place[chosen] = np.arange(len(chosen))
-    kept = place[codes] >= 0
-    present = np.zeros((len(texts), len(chosen) + 1), np.float32)
-    present[owners[kept], place[codes[kept]]] = 1
-    present[:, -1] = 1
+    toxic, texts = described.agg(F.coalesce(F.sum("posterior"), F.lit(0.0)), F.count("*")).first()
+    found = (described.select("posterior", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.sum("posterior").alias("toxic"), F.count("*").alias("texts")).where("texts >= 5"))
+    rate, other = (F.col("toxic") + 0.5) / (toxic + 1), (F.col("texts") - F.col("toxic") + 0.5) / (texts - toxic + 1)
+    gain = (rate - other) * F.log(rate / other)
+    return sorted(r.word for r in found.where(rate > other).orderBy(gain.desc(), "word").limit(vocabulary).collect())
+
+
+def fit(posterior: np.ndarray, present: np.ndarray, words: np.ndarray, steps: int = 400) -> Model:
+    """A logistic model of the posterior labels on which of the words a text has (a row of ``present`` each).
+
+    All other words have no weight, so that long texts do not add up noise or hide a few insults.
+    """
+    present = np.column_stack((present, np.ones(len(present)))).astype(np.float32)
     posterior = posterior.astype(np.float32)
     theta = np.zeros(present.shape[1], np.float32)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        slope = present.T @ (1 / (1 + np.exp(-(present @ theta))) - posterior) / len(texts)
+        slope = present.T @ (1 / (1 + np.exp(-(present @ theta))) - posterior) / len(present)
         slope[:-1] += 5e-5 * np.sign(theta[:-1])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         theta -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return Model(words[chosen], np.where(np.abs(theta[:-1]) < 0.1, 0, theta[:-1]), float(theta[-1]))
+    return Model(words, np.where(np.abs(theta[:-1]) < 0.1, 0, theta[:-1]), float(theta[-1]))
 
 
 def learn(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Model:
     """Estimates the label model on the votes of all documents, and fits the classifier on about ``fit_docs``
-    texts with toxic votes and as many without."""
+    texts with toxic votes and as many without. Of each of these, the driver sees only which telling words it has.
+
+    Null and empty texts get no votes. Rows that share a ``doc_id`` all vote, and may all be drawn.
+    """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([batch.column("doc_id"), pa.array(votes(batch.column("text")))], names=["doc_id", "votes"])
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in ww.words_of(batch.column("text"), ww.LETTERS):
+                likely = posterior[np.searchsorted(patterns, batch.column("votes").to_numpy()[words.first:words.first + len(words.counts)])]
+                own = [np.unique(words.hashes[a:b]).view(np.int64) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+                yield pa.record_batch([pa.array(likely), pa.array(own, pa.list_(pa.int64()))], names=["posterior", "words"])
+
     checkpoint_dir(docs.sparkSession)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     voted = docs.mapInArrow(vote, "doc_id long, votes long").checkpoint()
@@ -173,10 +212,17 @@ def learn(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Model:
     chosen = voted.where(
         F.when(~F.col("votes").isin(0, against), drawn("doc_id", int(counts[suspect].sum()), fit_docs))
         .otherwise(drawn("doc_id", int(counts[~suspect].sum()), fit_docs))).dropDuplicates(["doc_id"])
-    table = docs.join(F.broadcast(chosen), "doc_id").where("text is not null").select("text", "votes").toArrow()
-    if not table.num_rows:
+    described = docs.join(F.broadcast(chosen), "doc_id").select("votes", "text").mapInArrow(describe, "posterior double, words array<long>").checkpoint()
+    words = telling_words(described)
+    if not words:
         return Model(np.zeros(1, np.uint64), np.zeros(1), -5.0)
-    return fit(one_batch(table, "text"), posterior[np.searchsorted(patterns, table.column("votes").to_numpy())])
+    table = described.select("posterior", F.array_intersect("words", F.array(*map(F.lit, words))).alias("own")).toArrow()
+    own = one_batch(table, "own")
+    present = np.zeros((len(own), len(words)), np.float32)
+    present[np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())), np.searchsorted(words, own.flatten().to_numpy())] = 1
+    hashes = np.array(words, np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return fit(table.column("posterior").to_numpy(), present[:, order], hashes[order])
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
