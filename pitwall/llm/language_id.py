@@ -8,10 +8,11 @@ texts. A text gets the language whose prototype has the largest cosine with it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.samples import drawn, in_fold
@@ -21,12 +22,16 @@ DIMENSIONS = 1024
 FIT_DOCS = 20_000
 UNKNOWN = "und"
 
+#: Trigrams whose vectors are remembered; others are bound again for each slice of texts, a block at a time.
+MAX_TRIGRAMS = 16_384
+
+_BLOCK = 4_096
 _SLICE_CHARS = 400_000
 _LETTER_SLOTS = 256
 
 
 class TrigramSpace:
-    """Vectors of the trigrams met so far. Letters are hashed to 255 vectors; slot 0 is a word's edge."""
+    """Vectors of the first trigrams met. Letters are hashed to 255 vectors; slot 0 is a word's edge."""
 
     def __init__(self, dimensions: int = DIMENSIONS) -> None:
         signs = np.random.default_rng(7).integers(0, 2, (_LETTER_SLOTS, dimensions), np.int8) * 2 - 1
@@ -34,14 +39,16 @@ class TrigramSpace:
         self.rows = np.full(_LETTER_SLOTS**3, -1, np.int32)
         self.vectors = np.zeros((0, dimensions), np.float32)
 
+    def bind(self, trigrams: np.ndarray) -> np.ndarray:
+        a, b, c = trigrams >> 16, (trigrams >> 8) & 255, trigrams & 255
+        return (self.letters[2][a] * self.letters[1][b] * self.letters[0][c]).astype(np.float32)
+
     def place(self, trigrams: np.ndarray) -> np.ndarray:
-        """The row of each trigram's vector; new ones are added."""
-        new = np.unique(trigrams[self.rows[trigrams] < 0])
+        """The row of each trigram's vector. New ones are added while there is room; others get -1."""
+        new = np.unique(trigrams[self.rows[trigrams] < 0])[:MAX_TRIGRAMS - len(self.vectors)]
         if len(new):
             self.rows[new] = np.arange(len(new)) + len(self.vectors)
-            a, b, c = new >> 16, (new >> 8) & 255, new & 255
-            bound = self.letters[2][a] * self.letters[1][b] * self.letters[0][c]
-            self.vectors = np.concatenate((self.vectors, bound.astype(np.float32)))
+            self.vectors = np.concatenate((self.vectors, self.bind(new)))
         return self.rows[trigrams]
 
     def bundle(self, texts: list[str]) -> np.ndarray:
@@ -62,10 +69,19 @@ class TrigramSpace:
         trigrams = ((codes[:-2] << 16) | (codes[1:-1] << 8) | codes[2:])[inner]
         owners = owners[1:-1][inner]
         rows = self.place(trigrams)
-        if not len(self.vectors):
-            return np.zeros((len(texts), self.vectors.shape[1]), np.float32)
-        counts = np.bincount(owners * len(self.vectors) + rows, minlength=len(texts) * len(self.vectors))
-        return counts.reshape(len(texts), -1).astype(np.float32) @ self.vectors
+        known = rows >= 0
+        total = _counts(owners[known], rows[known], len(texts), len(self.vectors)) @ self.vectors
+        others, places = np.unique(trigrams[~known], return_inverse=True)
+        for start in range(0, len(others), _BLOCK):
+            inside = (places >= start) & (places < start + _BLOCK)
+            block = others[start:start + _BLOCK]
+            total += _counts(owners[~known][inside], places[inside] - start, len(texts), len(block)) @ self.bind(block)
+        return total
+
+
+def _counts(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> np.ndarray:
+    """How often each pair of a row and a column comes."""
+    return np.bincount(rows * width + columns, minlength=height * width).reshape(height, width).astype(np.float32)
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -97,13 +113,18 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_prototypes(docs: DataFrame, fit_docs: int = FIT_DOCS) -> tuple[list[str], np.ndarray]:
-    """Languages and their unit prototypes, from ``text`` and ``lang`` of about ``fit_docs`` rows."""
+    """Languages and their unit prototypes, from ``text`` and ``lang`` of about ``fit_docs`` rows.
+
+    Every language gives the same number of rows, or all it has. Without any, there are no prototypes.
+    """
     known = docs.where("doc_id is not null and text is not null and lang is not null")
-    sample = known.where(drawn("doc_id", known.count(), fit_docs)).select("text", "lang")
+    sizes = known.groupBy("lang").count().collect()
+    chosen = [(F.col("lang") == r.lang) & drawn("doc_id", r["count"], fit_docs // len(sizes)) for r in sizes]
+    sample = known.where(reduce(Column.__or__, chosen, F.lit(False))).select("text", "lang")
     parts = sample.mapInArrow(_profile, "lang string, vector array<float>")
     sums = parts.select("lang", F.posexplode("vector").alias("i", "x")).groupBy("lang", "i").agg(F.sum("x").alias("x"))
     rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v")).orderBy("lang").select("lang", "v.x").collect()
-    vectors = np.array([r[1] for r in rows], np.float32).reshape(len(rows), -1)
+    vectors = np.array([r[1] for r in rows], np.float32).reshape(len(rows), DIMENSIONS)
     return [r[0] for r in rows], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
