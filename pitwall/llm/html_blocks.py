@@ -23,6 +23,7 @@ class _Blocks(HTMLParser):
         self.stack: list[tuple[str, str]] = [("", "")]
         self.hidden = 0
         self.parts: list[str] = []
+        self.begun = False
         self.linked = 0
         self.path = ""
         self.found: list[tuple[str, str, float]] = []
@@ -31,7 +32,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             self.found.append((self.path, text, min(1.0, self.linked / len(text))))
-        self.parts, self.linked = [], 0
+        self.parts, self.begun, self.linked = [], False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.stack[-1][0] == "head" and tag not in IN_HEAD:
@@ -73,8 +74,8 @@ class _Blocks(HTMLParser):
         if self.stack[-1][0] == "head" and data.strip():
             self.leave("head")
         if not self.hidden:
-            if not "".join(self.parts).strip():
-                self.path = self.stack[-1][1]
+            if not self.begun:
+                self.path, self.begun = self.stack[-1][1], bool(data.strip())
             self.parts.append(data)
             if any(t == "a" for t, _ in self.stack):
                 self.linked += len(data)

@@ -104,8 +104,8 @@ class Labeller:
             g[-1, HIDDEN:2 * HIDDEN] = 1  # remember at first
         return Labeller(gates, (rng.normal(size=2 * HIDDEN + 1) * 0.1).astype(np.float32))
 
-    def run(self, pages: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, list[list[tuple]]]:
-        """Margins of padded pages (page, block, input), and what the backward pass needs."""
+    def run(self, pages: np.ndarray, present: np.ndarray, training: bool = False) -> tuple[np.ndarray, list[list[tuple]]]:
+        """Margins of padded pages (page, block, input) and, in training, what the backward pass needs."""
         states, kept = [], []
         for way, gates in enumerate(self.gates):
             state = cell = np.zeros((len(pages), HIDDEN), np.float32)
@@ -119,14 +119,15 @@ class Labeller:
                 before, cell = cell, here * (f * cell + i * new)
                 state = o * np.tanh(cell)
                 outputs[:, at] = state
-                steps.append((at, joined, i, f, o, new, before, cell, here))
+                if training:
+                    steps.append((at, joined, i, f, o, new, before, cell, here))
             states.append(outputs)
             kept.append(steps)
         return np.concatenate(states, axis=2) @ self.out[:-1] + self.out[-1], kept
 
     def slopes(self, pages: np.ndarray, present: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
         """Gradient of the weighted log loss, in the order of ``gates`` and ``out``."""
-        margins, kept = self.run(pages, present)
+        margins, kept = self.run(pages, present, training=True)
         error = (_squash(margins) - truth) * weight / max(weight.sum(), 1)
         result, outputs = [], []
         for way, (gates, steps) in enumerate(zip(self.gates, kept, strict=True)):
@@ -201,14 +202,25 @@ def fit(pages: list[str | None], steps: int = 500, batch: int = 24, longest: int
     return model
 
 
-def extract(pages: list[str | None], model: Labeller, together: int = 64) -> list[str]:
+def _groups(order: list[int], sizes: list[int], cells: int) -> Iterator[list[int]]:
+    """Pages by rising number of blocks, as many together as ``cells`` padded blocks hold, one at least."""
+    part: list[int] = []
+    for k in order:
+        if part and (len(part) + 1) * sizes[k] > cells:
+            yield part
+            part = []
+        part.append(k)
+    if part:
+        yield part
+
+
+def extract(pages: list[str | None], model: Labeller, cells: int = 4096) -> list[str]:
     """The article of each page: its blocks in page order, joined by line feeds; empty if there are none."""
     blocks = [page_blocks(page) for page in pages]
-    texts = [""] * len(pages)
-    order = sorted((k for k, b in enumerate(blocks) if b), key=lambda k: len(blocks[k]))
-    for start in range(0, len(order), together):
-        part = order[start:start + together]
-        features = np.split(block_features([b for k in part for b in blocks[k]]), np.cumsum([len(blocks[k]) for k in part])[:-1])
+    texts, sizes = [""] * len(pages), [len(b) for b in blocks]
+    order = sorted((k for k, size in enumerate(sizes) if size), key=sizes.__getitem__)
+    for part in _groups(order, sizes, cells):
+        features = np.split(block_features([b for k in part for b in blocks[k]]), np.cumsum([sizes[k] for k in part])[:-1])
         margins, _ = model.run(*_padded(features))
         for k, row in zip(part, margins, strict=True):
             texts[k] = "\n".join(text for (_, text, _), margin in zip(blocks[k], row, strict=False) if margin > 0)
