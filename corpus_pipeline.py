@@ -36,9 +36,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The tokens of every document, with all its columns; the text is the one that the tokens decode to."""
-    model = subwords.read_model()
-    return subwords.decode_tokens(subwords.encode_texts(docs, model), model).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """The tokens of every document, with all its columns; the text is the one that the tokens decode to (null: empty)."""
+    return subwords.encode_texts(docs, subwords.read_model(), keep_text=True).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
