@@ -9,10 +9,11 @@ warehouse) and returns what was written. Plans are in ``pitwall.plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.layout import Layout, run_layout, storage_root
-from pitwall.plans import (deliveries, dominance, employees, laps, marts, quality, ratings,
-                           results_analytics, standings)
+from pitwall.plans import (careers, deliveries, dominance, employees, forecast, laps, marts, quality, race_traces,
+                           ratings, results_analytics, standings, strength)
 from pitwall.plans.processed import clean_results
 from pitwall.plans.tables import RACING_TABLES, delivered, processed_view, read_table
 from pitwall.session import checkpoint_dir
@@ -350,3 +351,43 @@ def driver_points_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pit_stop_position_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     return laps.pit_stop_position_delta(*delivered(spark, source_dir, "pit_stops", "lap_times"))
+
+
+# Inside races, and across seasons and careers.
+
+def race_gap_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return race_traces.race_gap_trace(read_table(spark, source_dir, "lap_times"))
+
+
+def on_track_overtakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return race_traces.on_track_overtakes(*delivered(spark, source_dir, "lap_times", "pit_stops"))
+
+
+def stint_pace_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return race_traces.stint_pace_trend(*delivered(spark, source_dir, "lap_times", "pit_stops"))
+
+
+def title_decided_round(spark: SparkSession, source_dir: str) -> DataFrame:
+    return careers.title_decided_round(*delivered(spark, source_dir, "results", "races"))
+
+
+def driver_longest_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return careers.driver_longest_streaks(*delivered(spark, source_dir, "results", "races"))
+
+
+def standings_changes(spark: SparkSession, source_dir: str, before: str = "2021-03-21", after: str | None = None) -> DataFrame:
+    """What the deliveries after ``before`` and up to ``after`` (all, if None) changed in the driver standings."""
+    def until(date: str | None) -> DataFrame:
+        feeds = _processed(spark, source_dir, *MART_FEEDS)
+        return standings.driver_standings(marts.race_results(*(f if date is None else f.where(F.col("file_date") <= date) for f in feeds)))
+
+    return careers.standings_changes(until(before), until(after))
+
+
+def driver_and_car_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark, fallback=f"{storage_root(spark)}/_checkpoints")
+    return strength.driver_and_car_strength(*delivered(spark, source_dir, "results", "races"))
+
+
+def podium_forecast(spark: SparkSession, source_dir: str, first_year: int = 2021) -> DataFrame:
+    return forecast.podium_forecast(*delivered(spark, source_dir, "results", "races", "qualifying"), first_year)
