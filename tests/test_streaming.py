@@ -7,6 +7,7 @@ import json
 
 from pitwall.layout import Layout
 from pitwall.streaming import deliveries as streams
+from pitwall.streaming import pit_losses
 
 
 def land(root, feed, date, text, name="part-0"):
@@ -76,6 +77,44 @@ def test_season_points_apply_corrections(spark, tmp_path):
     land(landing, "results", "2021-04-11", json.dumps(fix) + "\n")
     land(landing, "results", "2021-03-21", json.dumps(first) + "\n", name="part-1")
     run(streams.season_points_stream(spark, str(landing), races, layout))
-    rows = spark.read.parquet(layout.presentation_path("season_points")).collect()
+    rows = streams.read_season_points(spark, layout).collect()
     assert [(r.race_year, r.driver_id, r.points, r.wins, r.results) for r in rows] == [
         (2021, 5, 0.0, 0, 1)]
+
+
+def result(number, race, points, position=1):
+    return json.dumps({"resultId": number, "raceId": race, "driverId": number % 10, "position": position, "points": points}) + "\n"
+
+
+def test_a_result_that_moves_to_another_season_counts_once(spark, tmp_path):
+    landing, layout = tmp_path / "landing", Layout(str(tmp_path / "lake"))
+    races = spark.createDataFrame([(1, 2020, "2021-03-21"), (2, 2021, "2021-03-21")], "raceId long, year int, file_date string")
+    steps = [
+        ("2021-03-21", result(11, 1, 25.0) + result(12, 1, 18.0, 2), {(2020, 1, 25.0, 1, 1), (2020, 2, 18.0, 0, 1)}),
+        # Result 11 turns out to belong to the other race, then an older version of it arrives late.
+        ("2021-04-11", result(11, 2, 26.0), {(2021, 1, 26.0, 1, 1), (2020, 2, 18.0, 0, 1)}),
+        ("2021-03-28", result(11, 1, 24.0), {(2021, 1, 26.0, 1, 1), (2020, 2, 18.0, 0, 1)}),
+        ("2021-04-18", result(13, 1, 15.0, 3), {(2021, 1, 26.0, 1, 1), (2020, 2, 18.0, 0, 1), (2020, 3, 15.0, 0, 1)}),
+        # The last result of a season leaves it.
+        ("2021-04-25", result(11, 1, 23.0), {(2020, 1, 23.0, 1, 1), (2020, 2, 18.0, 0, 1), (2020, 3, 15.0, 0, 1)}),
+    ]
+    for date, text, expected in steps:
+        land(landing, "results", date, text)
+        run(streams.season_points_stream(spark, str(landing), races, layout))
+        assert {tuple(r) for r in streams.read_season_points(spark, layout).collect()} == expected
+
+
+def test_time_lost_does_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    laps = ["1,1,9,1,1:30.000,90000\n", "1,1,10,1,1:35.000,95000\n", "1,1,11,1,1:50.000,110000\n", "1,1,12,1,1:31.000,\n"]
+    stops = [{"raceId": 1, "driverId": 1, "stop": s, "lap": lap, "duration": "23.1"} for s, lap in ((1, 10), (2, 10), (3, 11))]
+    deliveries = [("lap_times", laps[0] + laps[0]), ("pit_stops", json.dumps(stops[:1])), ("lap_times", laps[2]),
+                  ("pit_stops", json.dumps(stops)), ("lap_times", laps[1] + laps[3] + laps[0])]
+    for name, order in (("one", deliveries), ("other", deliveries[::-1])):
+        landing, layout = tmp_path / name / "landing", Layout(str(tmp_path / name / "lake"))
+        land(landing, "pit_stops", "2021-03-01", "[]")
+        land(landing, "lap_times", "2021-03-01", "")
+        for day, (feed, text) in enumerate(order, 10):
+            land(landing, feed, f"2021-03-{day}", text)
+            run(pit_losses.time_lost_stream(spark, str(landing), layout))
+        found = spark.read.schema(pit_losses.SCHEMA).parquet(layout.presentation_path(pit_losses.TABLE)).collect()
+        assert sorted(map(tuple, found)) == [(1, 1, 1, 10, 25000), (1, 1, 2, 10, 25000)]
