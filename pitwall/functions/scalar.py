@@ -75,13 +75,13 @@ def modern_points(position: str | Column) -> Column:
 
 
 def lap_time_ms(text: str | Column) -> Column:
-    """``m:ss.SSS`` as milliseconds; any other text gives NULL."""
+    """``m:ss.SSS`` as milliseconds; any other text, and a time too long for a lap, gives NULL."""
     t = _col(text)
     pattern = r"^(\d+):(\d{2})\.(\d{3})$"
-    ms = (F.regexp_extract(t, pattern, 1).cast("int") * 60000
+    ms = (F.regexp_extract(t, pattern, 1).try_cast("bigint") * 60000
           + F.regexp_extract(t, pattern, 2).cast("int") * 1000
           + F.regexp_extract(t, pattern, 3).cast("int"))
-    return F.when(t.rlike(pattern), ms)
+    return F.when(t.rlike(pattern) & (F.length(t) <= 12), ms.try_cast("int"))
 
 
 def plain_seconds(text: str | Column) -> Column:

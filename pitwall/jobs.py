@@ -391,3 +391,26 @@ def driver_and_car_strength(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def podium_forecast(spark: SparkSession, source_dir: str, first_year: int = 2021) -> DataFrame:
     return forecast.podium_forecast(*delivered(spark, source_dir, "results", "races", "qualifying"), first_year)
+
+
+def undercut_attempts(spark: SparkSession, source_dir: str, max_laps: int = 5) -> DataFrame:
+    return race_traces.undercut_attempts(*delivered(spark, source_dir, "lap_times", "pit_stops"), max_laps)
+
+
+def driver_aging_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return careers.driver_aging_curve(*delivered(spark, source_dir, "results", "races", "drivers"))
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return write_presentation_table(spark, marts.dashboard_cube(race_results_view(spark, source_dir)), run_layout(spark, "dashboard_cube"),
+                                    "dashboard_cube")
+
+
+def results_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fate of every delivered results row; raises ``RuntimeError`` if the mart holds other rows than it says."""
+    found = quality.results_row_accounting(*delivered(spark, source_dir, *MART_FEEDS))
+    published = found.where("outcome = 'published'").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    stored = race_results_view(spark, source_dir).count()
+    if published != stored:
+        raise RuntimeError(f"{published} rows should be published, but the mart has {stored}")
+    return found

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.plans.processed import current_races, current_results
+from pitwall.plans.processed import current_drivers, current_races, current_results
 from pitwall.plans.standings import championship_progression
+from pitwall.plans.strength import beaten_shares
 
 GROUP = ("race_year", "driver_name", "driver_nationality", "team_name")
 _LAST = "9999-12-01"
@@ -64,6 +65,23 @@ def driver_longest_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
         F.col("x.last.raceId").alias("last_race_id"))
 
 
+def driver_aging_curve(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """How drivers' scores change at each age, compared with their own season before, and the level this adds up to.
+
+    A season's score is the mean share of other classified cars that a driver beat. Drivers without a valid birth date
+    are left out. Comparing drivers only with themselves keeps out that weak drivers leave early.
+    """
+    seasons = beaten_shares(results, races).groupBy("driverId", "year").agg(F.avg("y").alias("score"))
+    before = seasons.select("driverId", (F.col("year") + 1).alias("year"), F.col("score").alias("score_before"))
+    dob = F.when(F.col("dob").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("dob").try_cast("date"))
+    born = current_drivers(drivers.select("driverId", "dob", "file_date")).select("driverId", F.year(dob).alias("born")).where("born is not null")
+    ages = (seasons.join(before, ["driverId", "year"]).join(born, "driverId")
+            .groupBy((F.col("year") - F.col("born")).alias("age"))
+            .agg(F.count("*").alias("drivers"), F.avg(F.col("score") - F.col("score_before")).alias("mean_change")))
+    # One row per age: a few dozen in all.
+    return ages.withColumn("level", F.sum("mean_change").over(Window.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 

@@ -16,6 +16,7 @@ execution splits a skewed fact key (one driver may hold most results).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,25 @@ def calculated_race_results(results: DataFrame, drivers: DataFrame, constructors
         "position", "points", (F.lit(top_n + 1) - F.col("position")).alias("calculated_points"))
 
 
+CUBE_DIMENSIONS = ("race_year", "circuit_location", "driver_nationality", "team_name")
+
+
+def dashboard_cube(race_results: DataFrame) -> DataFrame:
+    """Results, drivers, wins and points of the mart for every combination of season, circuit, nationality and team.
+
+    ``grouped_by`` names the dimensions of a row's grouping; it is empty for the grand total. Drivers are summed up by
+    name before they are counted, so the mart's rows are never copied once for each grouping.
+    """
+    own = race_results.groupBy(*CUBE_DIMENSIONS, "driver_name").agg(
+        F.count("*").alias("results"), F.count_if(F.col("position") == 1).alias("wins"), F.sum(F.col("points").cast("double")).alias("points"))
+    sets = [[*dims, "driver_name"] for size in range(len(CUBE_DIMENSIONS) + 1) for dims in combinations(CUBE_DIMENSIONS, size)]
+    names = F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS))
+    per_driver = own.groupingSets([[F.col(c) for c in s] for s in sets], *CUBE_DIMENSIONS, "driver_name").agg(
+        names.alias("grouped_by"), F.sum("results").alias("results"), F.sum("wins").alias("wins"), F.sum("points").alias("points"))
+    return per_driver.groupBy("grouped_by", *CUBE_DIMENSIONS).agg(
+        F.sum("results").alias("results"), F.count("driver_name").alias("drivers"), F.sum("wins").alias("wins"), F.sum("points").alias("points"))
+
+
 # DuckDB statements for the same marts, over the delivered tables.
 
 CURRENT_FEEDS_SQL = """

@@ -76,3 +76,26 @@ def stint_pace_trend(lap_times: DataFrame, pit_stops: DataFrame, min_laps: int =
     middle = lambda shift: F.element_at("slopes", F.floor((F.size("slopes") + shift) / 2).cast("int"))
     return (used.select("race_id", "driver_id", "stint", F.size("x").cast("long").alias("laps_used"), slopes.alias("slopes"))
             .select("race_id", "driver_id", "stint", "laps_used", ((middle(1) + middle(2)) / 2).alias("ms_per_lap")))
+
+
+def undercut_attempts(lap_times: DataFrame, pit_stops: DataFrame, max_laps: int = 5) -> DataFrame:
+    """Stops made just behind a rival who follows within ``max_laps`` laps, and whether the car then came out in front.
+
+    ``succeeded`` is missing if either car has no lap after the rival's stop. A car that stops again before its rival
+    has made no attempt.
+    """
+    laps = _lap_rows(lap_times, "position").select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position")
+    stops = pit_stops.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(F.collect_set("lap").alias("stops"))
+    behind = (stops.select("race_id", "driver_id", F.col("stops").alias("own_stops"), F.explode("stops").alias("stop_lap"))
+              .withColumn("lap", F.col("stop_lap") - 1).join(laps, ["race_id", "driver_id", "lap"])
+              .withColumn("position", F.col("position") - 1))
+    rivals = laps.withColumnRenamed("driver_id", "rival_id").join(stops.withColumnRenamed("driver_id", "rival_id"), ["race_id", "rival_id"])
+    answer = F.array_min(F.filter("stops", lambda x: x > F.col("stop_lap")))
+    again = F.exists("own_stops", lambda x: (x > F.col("stop_lap")) & (x <= F.col("rival_lap")))
+    tried = (behind.join(rivals, ["race_id", "lap", "position"]).where(~F.array_contains("stops", F.col("stop_lap")))
+             .withColumn("rival_lap", answer).where((F.col("rival_lap") <= F.col("stop_lap") + max_laps) & ~again)
+             .select("race_id", "driver_id", "stop_lap", "rival_id", "rival_lap", (F.col("rival_lap") + 1).alias("lap")))
+    after = laps.withColumnRenamed("position", "own_place")
+    rival_after = laps.select("race_id", F.col("driver_id").alias("rival_id"), "lap", F.col("position").alias("rival_place"))
+    return (tried.join(after, ["race_id", "driver_id", "lap"], "left").join(rival_after, ["race_id", "rival_id", "lap"], "left")
+            .select("race_id", "driver_id", F.col("stop_lap").alias("lap"), "rival_id", "rival_lap", (F.col("own_place") < F.col("rival_place")).alias("succeeded")))

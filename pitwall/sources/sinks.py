@@ -85,9 +85,8 @@ def write_presentation_folder(spark: SparkSession, df: DataFrame, layout: Layout
 def sink_csv_single(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Export CSV with a header; with ``single_file`` one data file in the folder.
 
-    A single file means a single writing task. Sorting and everything before
-    it still run in parallel; ``coalesce(1)`` only concatenates the sorted
-    partitions in order while writing.
+    A single file means a single writing task, which also runs the last stage
+    before it, such as the final sort; only earlier stages run in parallel.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")

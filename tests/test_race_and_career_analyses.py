@@ -216,3 +216,74 @@ def test_no_rows(spark, sf_small):
                   careers.driver_longest_streaks(results, races), strength.driver_and_car_strength(results, races),
                   forecast.podium_forecast(results, races, qualifying)):
         assert frame.collect() == []
+
+
+def test_undercut_attempts(spark, source):
+    cars, stops, wanted = laps_of(spark, source), stops_of(spark, source), []
+    places = defaultdict(dict)
+    for (race, driver), laps in cars.items():
+        for lap, row in laps.items():
+            places[race, lap][driver] = row["position"]
+    for (race, driver), own in stops.items():
+        for k in own:
+            place = places[race, k - 1].get(driver)
+            for rival in [r for r, p in places[race, k - 1].items() if place is not None and p == place - 1]:
+                later = sorted(s for s in stops.get((race, rival), ()) if s > k)
+                if k in stops.get((race, rival), ()) or not later or later[0] > k + 5 or any(k < s <= later[0] for s in own):
+                    continue
+                after = places[race, later[0] + 1]
+                wanted.append((race, driver, k, rival, later[0], after[driver] < after[rival] if {driver, rival} <= after.keys() else None))
+    assert wanted and rows(jobs.undercut_attempts(spark, source)) == expected(wanted)
+
+
+def test_driver_aging_curve(spark, source):
+    fields, scores = defaultdict(list), defaultdict(list)
+    for r in current(spark, source):
+        if r["position"] is not None:
+            fields[r["raceId"]].append(r)
+    for own in fields.values():
+        for r in own if len(own) > 1 else ():
+            worse = sum(x["position"] > r["position"] for x in own) + (sum(x["position"] == r["position"] for x in own) - 1) / 2
+            scores[r["driverId"], r["race"]["year"]].append(worse / (len(own) - 1))
+    means = {key: sum(x) / len(x) for key, x in scores.items()}
+    born = {r["driverId"]: r["dob"] for r in sorted(table(spark, source, "drivers"), key=lambda r: r["file_date"])}
+    changes = defaultdict(list)
+    for (driver, year), mean in means.items():
+        dob = born.get(driver) or ""
+        if (driver, year - 1) in means and len(dob) == 10 and dob[4] == "-":
+            changes[year - int(dob[:4])].append(mean - means[driver, year - 1])
+    level, wanted = 0.0, []
+    for age in sorted(changes):
+        mean = sum(changes[age]) / len(changes[age])
+        level += mean
+        wanted.append((age, len(changes[age]), mean, level))
+    assert wanted and rows(jobs.driver_aging_curve(spark, source)) == expected(wanted)
+
+
+def test_dashboard_cube(spark, source):
+    mart = [r.asDict() for r in jobs.race_results_view(spark, source).collect()]
+    dimensions, wanted = ("race_year", "circuit_location", "driver_nationality", "team_name"), []
+    for size in range(5):
+        for kept in combinations(dimensions, size):
+            groups = defaultdict(list)
+            for r in mart:
+                groups[tuple(r[d] if d in kept else None for d in dimensions)].append(r)
+            wanted += [(",".join(kept), *key, len(own), len({r["driver_name"] for r in own} - {None}),
+                        sum(r["position"] == 1 for r in own), sum(r["points"] for r in own)) for key, own in groups.items()]
+    assert rows(jobs.dashboard_cube(spark, source)) == expected(wanted)
+
+
+def test_every_results_row_is_accounted_for(spark, source):
+    ids = {n: {r[k] for r in table(spark, source, n)} for n, k in (("circuits", "circuitId"), ("drivers", "driverId"), ("constructors", "constructorId"))}
+    races = {r["raceId"]: r["circuitId"] for r in table(spark, source, "races")}
+    delivered, latest, seen, wanted = table(spark, source, "results"), {}, set(), defaultdict(int)
+    for r in delivered:
+        latest[r["resultId"]] = max(latest.get(r["resultId"], ""), r["file_date"])
+    for r in delivered:
+        key = r["resultId"], r["file_date"]
+        reasons = [("copy", key in seen), ("superseded", r["file_date"] < latest[r["resultId"]]), ("unknown_race", r["raceId"] not in races),
+                   ("unknown_circuit", races.get(r["raceId"]) not in ids["circuits"]), ("unknown_driver", r["driverId"] not in ids["drivers"]),
+                   ("unknown_constructor", r["constructorId"] not in ids["constructors"]), ("published", True)]
+        seen.add(key)
+        wanted[r["file_date"], next(name for name, applies in reasons if applies)] += 1
+    assert rows(jobs.results_row_accounting(spark, source)) == expected((*key, n) for key, n in wanted.items())
