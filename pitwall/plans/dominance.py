@@ -35,16 +35,6 @@ def dominance(calculated: DataFrame, group: str, min_races: int,
     return agg_having(stats, "total_races", min_races).orderBy(F.col("avg_points").desc())
 
 
-def dominant_drivers(calculated: DataFrame, years: tuple[int, int] | None = None,
-                     min_races: int = MIN_DRIVER_FINISHES) -> DataFrame:
-    return dominance(calculated, "driver_name", min_races, years)
-
-
-def dominant_teams(calculated: DataFrame, years: tuple[int, int] | None = None,
-                   min_races: int = MIN_TEAM_FINISHES) -> DataFrame:
-    return dominance(calculated, "team_name", min_races, years)
-
-
 def dominance_sql(group: str, min_races: int, years: tuple[int, int] | None = None) -> str:
     """DuckDB statement for ``dominance`` over the delivered tables."""
     where = f"WHERE race_year BETWEEN {years[0]} AND {years[1]}" if years else ""

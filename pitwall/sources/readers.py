@@ -52,11 +52,6 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def scan_stored(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
-    """A stored table read the way it was written, by format and path."""
-    return spark.read.format(table_format).load(path)
-
-
 def _cast_to_spec(df: DataFrame, spec: FeedSpec) -> DataFrame:
     cols = []
     for name, dtype in spec.columns:

@@ -26,13 +26,14 @@ _CAR = ("raceId", "driverId")
 def time_lost(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
     """What each stop cost: its lap and the next one, less twice the lap before. Works on tables and on streams.
 
-    Stops without all three lap times give no row; copies count once; a car that stops twice on a lap has two rows.
+    Stops without all three lap times give no row; a car that stops twice on a lap has two rows. Copies count once: they
+    are dropped behind the joins, where one key for each stop is all there is to remember.
     """
-    stops = pit_stops.select(*_CAR, "stop", "lap").dropDuplicates([*_CAR, "stop"])
+    stops = pit_stops.select(*_CAR, "stop", "lap")
     timed = lap_times.where("milliseconds is not null").select(*_CAR, "lap", F.col("milliseconds").cast("long").alias("ms"))
-    laps = [timed.select(*_CAR, (F.col("lap") - shift).alias("lap"), F.col("ms").alias(name)).dropDuplicates([*_CAR, "lap"])
+    laps = [timed.select(*_CAR, (F.col("lap") - shift).alias("lap"), F.col("ms").alias(name))
             for shift, name in ((-1, "before"), (0, "own"), (1, "next"))]
-    return reduce(lambda a, b: a.join(b, [*_CAR, "lap"]), laps, stops).select(
+    return reduce(lambda a, b: a.join(b, [*_CAR, "lap"]), laps, stops).dropDuplicates([*_CAR, "stop"]).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap",
         (F.col("own") + F.col("next") - 2 * F.col("before")).alias("time_lost_ms"))
 

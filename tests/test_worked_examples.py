@@ -1,11 +1,17 @@
 """Small inputs, made up for these tests, with answers worked out by hand."""
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.layout import run_layout
 from pitwall.operators.ranking import dense_rank_desc
 from pitwall.plans import laps, quality, results_analytics, standings
+from pitwall.plans.processed import add_ingestion_date
+from pitwall.plans.refresh import latest_delivery
 from pitwall.sources import catalog
+from pitwall.sources.feeds import FEEDS
 from pitwall.sources.sinks import create_database, write_processed
 
 DAY, LATER = "2021-03-21", "2021-03-28"
@@ -83,3 +89,34 @@ def test_a_file_without_rows_is_counted(spark):
     write_processed(spark, spark.createDataFrame([], "id long").coalesce(1), layout, "circuits")
     (name, kind, parts, files, size), = rows(catalog.table_detail(spark, layout, ["circuits"]))
     assert (name, kind, parts, files) == ("circuits", "parquet", [], 1) and size > 0
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_load_time_is_the_true_instant_in_any_zone(spark, zone):
+    before, usual = time.time_ns() // 1000, spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = add_ingestion_date(spark.range(3).repartition(3)).select("id", F.unix_micros("ingestion_date").alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", usual)
+    assert len(rows) == 3 and len({r["at"] for r in rows}) == 1
+    assert before <= rows[0]["at"] <= time.time_ns() // 1000
+
+
+def test_latest_delivery_comes_from_the_folder_names(spark, tmp_path):
+    for feed in FEEDS:
+        for date in (DAY, LATER) if feed == "races" else (DAY,):
+            folder = tmp_path / feed / f"file_date={date}"
+            folder.mkdir(parents=True)
+            (folder / "part-0").write_text("not a feed's row")
+    assert latest_delivery(spark, str(tmp_path)) == LATER
+
+
+def test_database_is_created_and_used(spark, tmp_path):
+    previous = spark.catalog.currentDatabase()
+    create_database(spark, "made_for_a_test", str(tmp_path / "layer"))
+    try:
+        assert catalog.use_database(spark, "made_for_a_test").first()[0] == "made_for_a_test"
+        assert spark.catalog.getDatabase("made_for_a_test").locationUri.endswith("/layer")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
