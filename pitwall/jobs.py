@@ -8,15 +8,19 @@ warehouse) and returns what was written. Plans are in ``pitwall.plans``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.layout import Layout, run_layout, storage_root
-from pitwall.plans import (careers, deliveries, dominance, employees, forecast, laps, marts, quality, race_traces,
-                           ratings, results_analytics, standings, strength)
+from pitwall.plans import (careers, deliveries, dominance, employees, forecast, laps, marts, quality, race_documents, race_traces,
+                           ratings, results_analytics, rollback, standings, strength, title_odds)
+from pitwall.plans.ingest import PARTITIONS, load_time
 from pitwall.plans.processed import clean_results
 from pitwall.plans.tables import RACING_TABLES, delivered, processed_view, read_table
 from pitwall.session import checkpoint_dir
+from pitwall.sources import compaction
 from pitwall.sources.sinks import write_presentation_folder, write_presentation_table, write_processed
 
 MART_FEEDS = ("results", "races", "circuits", "drivers", "constructors")
@@ -414,3 +418,36 @@ def results_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     if published != stored:
         raise RuntimeError(f"{published} rows should be published, but the mart has {stored}")
     return found
+
+
+def season_title_odds(spark: SparkSession, source_dir: str, share: float = 0.5) -> DataFrame:
+    return title_odds.season_title_odds(*delivered(spark, source_dir, "results", "races"), share)
+
+
+# Publishing and upkeep of stored tables.
+
+def publish_race_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    documents = race_documents.race_documents(*delivered(spark, source_dir, *MART_FEEDS, "lap_times", "pit_stops"))
+    return race_documents.publish_race_documents(spark, documents, run_layout(spark, "race_documents").presentation_path("race_documents"))
+
+
+def delivery_rollback(spark: SparkSession, source_dir: str, file_date: str = "2021-04-18") -> DataFrame:
+    """Load the current rows of all feeds, then take the delivery of ``file_date`` back."""
+    layout, at = run_layout(spark, "delivery_rollback"), load_time()
+    feeds = {name: processed_view(spark, source_dir, name, at=at) for name in RACING_TABLES}
+    rollback.load_current_tables(spark, feeds, layout)
+    return rollback.take_back_delivery(spark, feeds, layout, file_date)
+
+
+def compact_processed_tables(spark: SparkSession, source_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Store results, laps, stops and qualifying delivery by delivery, then merge their files."""
+    layout, at = run_layout(spark, "compact_processed_tables"), load_time()
+
+    def compact(name: str) -> tuple:
+        rows, path, partition_by = processed_view(spark, source_dir, name, at=at), layout.processed_path(name), next(iter(PARTITIONS.get(name, ())), None)
+        compaction.write_deliveries(spark, rows, path, partition_by)
+        return name, *compaction.compact_table(spark, path, rows.schema, partition_by, target_bytes)
+
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(compact, ("results", "lap_times", "pit_stops", "qualifying")))
+    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT, files_before BIGINT, files_after BIGINT")
