@@ -27,12 +27,11 @@ def test_late_faster_lap_replaces_the_record(spark, tmp_path):
     land(landing, "lap_times", "2021-03-21", "1,1,1,1,1:40.000,100000\n1,2,1,2,1:39.000,99000\n"
                                              "1,2,1,2,1:39.000,99000\n2,1,1,1,1:30.000,90000\n")
     run(streams.fastest_lap_stream(spark, str(landing), layout))
-    out = layout.presentation_path("fastest_laps")
-    first = {(r.race_id, r.driver_id, r.lap) for r in spark.read.parquet(out).collect()}
+    first = {(r.race_id, r.driver_id, r.lap) for r in streams.read_fastest_laps(spark, layout).collect()}
     assert first == {(1, 2, 1), (2, 1, 1)}
     land(landing, "lap_times", "2021-04-11", "1,3,5,1,1:38.000,98000\n2,4,7,1,1:30.000,90000\n")
     run(streams.fastest_lap_stream(spark, str(landing), layout))
-    second = {(r.race_id, r.driver_id, r.lap) for r in spark.read.parquet(out).collect()}
+    second = {(r.race_id, r.driver_id, r.lap) for r in streams.read_fastest_laps(spark, layout).collect()}
     assert second == {(1, 3, 5), (2, 1, 1), (2, 4, 7)}
 
 
@@ -59,11 +58,30 @@ def test_race_progress_counts_each_lap_once(spark, tmp_path):
     run(streams.lap_progress_stream(spark, str(landing), layout))
     land(landing, "lap_times", "2021-04-11", "1,1,2,2,1:39.000,99000\n1,1,3,1,1:38.000,\n")
     run(streams.lap_progress_stream(spark, str(landing), layout))
-    row = spark.read.parquet(layout.presentation_path("race_progress")).collect()[0]
+    [row] = streams.read_race_progress(spark, layout).collect()
     assert (row.laps_completed, row.total_ms, row.best_lap_ms, row.last_lap,
             row.last_position) == (3, 199000, 99000, 3, 1)
 
 
+def test_lap_batches_run_again_change_nothing_else(spark, tmp_path):
+    landing, layout = tmp_path / "landing", Layout(str(tmp_path / "lake"))
+    jobs = ((streams.lap_progress_stream, streams.read_race_progress, "race_progress"),
+            (streams.fastest_lap_stream, streams.read_fastest_laps, "fastest_laps"))
+    land(landing, "lap_times", "2021-03-21", "1,1,1,3,1:40.000,100000\n2,1,1,2,1:39.000,99000\n")
+    for start, _, _ in jobs:
+        run(start(spark, str(landing), layout))
+    land(landing, "lap_times", "2021-04-11", "1,1,2,2,1:38.000,98000\n")
+    for start, read, name in jobs:
+        run(start(spark, str(landing), layout))
+        before = sorted(map(tuple, read(spark, layout).collect()))
+        # The job stopped before it could note that its second batch was done.
+        commits = tmp_path / "lake" / "_state" / f"{name}_ckpt" / "commits"
+        for file in (commits / "1", commits / ".1.crc"):
+            file.unlink(missing_ok=True)
+        run(start(spark, str(landing), layout))
+        assert (commits / "1").exists() and sorted(map(tuple, read(spark, layout).collect())) == before and len(before) == 2
+
+
 def test_season_points_apply_corrections(spark, tmp_path):
     landing, layout = tmp_path / "landing", Layout(str(tmp_path / "lake"))
     races = spark.createDataFrame([(1, 2021, "2021-03-21"), (1, 2021, "2021-03-21")],
