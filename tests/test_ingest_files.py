@@ -6,6 +6,7 @@ import json
 from pitwall.layout import Layout
 from pitwall.plans import ingest
 from pitwall.sources import catalog
+from pitwall.sources.sinks import write_processed
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import read_feed
 
@@ -139,3 +140,11 @@ def test_weekly_refresh_survives_a_stop_and_a_rerun(spark, tmp_path):
     assert first == again == standings(Layout(str(tmp_path / "fresh")))
     assert {(r[0], r[1], r[4], r[5]) for r in first} == {
         (2020, "Ana  Ruiz", 25.0, 1), (2020, None, 4.5, 0), (2021, "Ana  Ruiz", 0.0, 0)}
+
+
+def test_partitioned_tables_have_one_file_for_each_partition(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id % 20 AS race_id", "id AS result_id")
+    stored = write_processed(spark, rows, Layout(str(tmp_path / "lake"), processed_db="many_partitions"), "results", ["race_id"])
+    assert stored.columns == ["result_id", "race_id"] and sorted(stored.collect()) == [(i, i % 20) for i in range(60)]
+    folders = list((tmp_path / "lake" / "processed" / "results").glob("race_id=*"))
+    assert len(folders) == 20 and all(len(list(f.iterdir())) == 1 for f in folders)
