@@ -136,3 +136,18 @@ def test_time_lost_does_not_depend_on_the_order_of_arrival(spark, tmp_path):
             run(pit_losses.time_lost_stream(spark, str(landing), layout))
         found = spark.read.schema(pit_losses.SCHEMA).parquet(layout.presentation_path(pit_losses.TABLE)).collect()
         assert sorted(map(tuple, found)) == [(1, 1, 1, 10, 25000), (1, 1, 2, 10, 25000)]
+
+
+def test_a_batch_of_stops_run_again_writes_no_stop_twice(spark, tmp_path):
+    landing, layout = tmp_path / "landing", Layout(str(tmp_path / "lake"))
+    land(landing, "lap_times", "2021-03-21", "1,1,9,1,1:30.000,90000\n1,1,10,1,1:35.000,95000\n1,1,11,1,1:50.000,110000\n")
+    land(landing, "pit_stops", "2021-03-21", json.dumps([{"raceId": 1, "driverId": 1, "stop": 1, "lap": 10, "duration": "23.1"}]))
+    run(pit_losses.time_lost_stream(spark, str(landing), layout))
+    checkpoint = tmp_path / "lake" / "_state" / "time_lost_batches_ckpt"
+    for file in (checkpoint / "commits").iterdir():
+        file.unlink()
+    run(pit_losses.time_lost_stream(spark, str(landing), layout))
+    found = spark.read.schema(pit_losses.SCHEMA).parquet(layout.presentation_path(pit_losses.TABLE)).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 1, 10, 25000)]
+    # Laps wait in plain files, not in the memory of a task.
+    assert not (checkpoint / "state").exists()
