@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.scalar import duration_seconds
+from pitwall.operators.current import dealt
 from pitwall.operators.ranking import competition_rank_asc
 from pitwall.plans.processed import current_races, current_results, distinct_laps, distinct_stops
 
@@ -28,7 +29,7 @@ def _laps(lap_times: DataFrame, *cols: str) -> DataFrame:
 
 def _by_car(lap_times: DataFrame) -> DataFrame:
     """Laps dealt by race and driver, so that removing copies and the work per car share one shuffle."""
-    return lap_times.repartition("raceId", "driverId")
+    return dealt(lap_times, "raceId", "driverId")
 
 
 def _timed(lap_times: DataFrame, *cols: str) -> DataFrame:
