@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.current import dealt
 from pitwall.plans.laps import stint_lengths
 from pitwall.plans.processed import distinct_laps
 
@@ -28,7 +29,7 @@ def race_gap_trace(lap_times: DataFrame) -> DataFrame:
     elapsed = F.when(F.count(own).over(so_far) == F.col("lap"), F.sum(own).over(so_far))
     same_lap = Window.partitionBy("raceId", "lap")
     ahead = same_lap.orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
-    return (_lap_rows(lap_times, "milliseconds").withColumn("elapsed_ms", elapsed)
+    return (_lap_rows(dealt(lap_times, *CAR), "milliseconds").withColumn("elapsed_ms", elapsed)
             .withColumn("gap_to_leader_ms", F.col("elapsed_ms") - F.min("elapsed_ms").over(same_lap))
             .withColumn("gap_ahead_ms", F.col("elapsed_ms") - F.when(F.col("elapsed_ms").isNotNull(), F.max("elapsed_ms").over(ahead)))
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "elapsed_ms",
@@ -43,7 +44,7 @@ def on_track_overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     stops = pit_stops.select(*CAR, "lap").distinct().withColumn("stopped", F.lit(True))
     before = Window.partitionBy(*CAR).orderBy("lap")
-    steps = (_lap_rows(lap_times, "position").join(pit_stops.select("raceId").distinct(), "raceId", "left_semi")
+    steps = (_lap_rows(dealt(lap_times, *CAR), "position").join(pit_stops.select("raceId").distinct(), "raceId", "left_semi")
              .join(stops, [*CAR, "lap"], "left")
              .select(*CAR, "lap", F.col("position").alias("now"), F.lag("position").over(before).alias("was"),
                      F.lag("lap").over(before).alias("lap_before"), F.coalesce("stopped", F.lag("stopped").over(before)).alias("stopped"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import current
-from pitwall.plans import laps
+from pitwall.plans import laps, race_traces
 
 
 @pytest.fixture
@@ -25,3 +25,10 @@ def test_more_rows_get_more_tasks(spark, lap_times, monkeypatch):
 def test_work_per_car_keeps_the_tasks(lap_times, monkeypatch, job):
     monkeypatch.setattr(current, "TASK_ROWS", 100)
     assert job(lap_times).rdd.getNumPartitions() >= 40
+
+
+@pytest.mark.parametrize("job", [race_traces.on_track_overtakes, race_traces.race_gap_trace])
+def test_race_traces_deal_laps_by_their_number(lap_times, job):
+    stops = lap_times.where("lap = 7").withColumn("stop", F.lit(1))
+    traced = job(lap_times, stops) if job is race_traces.on_track_overtakes else job(lap_times)
+    assert "REPARTITION_BY_NUM" in traced._jdf.queryExecution().toString()
