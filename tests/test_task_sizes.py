@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.layout import Layout
 from pitwall.operators import current
-from pitwall.plans import laps, race_traces
+from pitwall.plans import deliveries, laps, race_traces
+from pitwall.plans.processed import RESULT_COLUMNS
 
 
 @pytest.fixture
@@ -32,3 +34,11 @@ def test_race_traces_deal_laps_by_their_number(lap_times, job):
     stops = lap_times.where("lap = 7").withColumn("stop", F.lit(1))
     traced = job(lap_times, stops) if job is race_traces.on_track_overtakes else job(lap_times)
     assert "REPARTITION_BY_NUM" in traced._jdf.queryExecution().toString()
+
+
+def test_latest_results_are_picked_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "VERSION_ROWS", 50)
+    columns = {source: F.lit(None).cast("int") for source, _ in RESULT_COLUMNS}
+    rows = spark.range(1000).withColumns(columns | {"resultId": F.col("id"), "raceId": F.col("id") % 9, "file_date": F.lit("2021-03-21")})
+    merged = deliveries.merge_results_deliveries(spark, rows, Layout(str(tmp_path)))
+    assert merged.count() == 1000 and merged.rdd.getNumPartitions() >= 20
