@@ -3,6 +3,11 @@
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from pitwall.layout import Layout
 from pitwall.plans import ingest
 from pitwall.sources import catalog
@@ -148,3 +153,27 @@ def test_partitioned_tables_have_one_file_for_each_partition(spark, tmp_path):
     assert stored.columns == ["result_id", "race_id"] and sorted(stored.collect()) == [(i, i % 20) for i in range(60)]
     folders = list((tmp_path / "lake" / "processed" / "results").glob("race_id=*"))
     assert len(folders) == 20 and all(len(list(f.iterdir())) == 1 for f in folders)
+
+
+def test_tasks_write_small_partitions_themselves(spark, tmp_path):
+    """Hadoop would start a process for each folder on a local disk."""
+    layout = Layout(str(tmp_path / "lake"), processed_db="small_partitions")
+    for count in (60, 40):  # the second load leaves no partition of the first behind
+        rows = spark.range(count).selectExpr("nullif(id div 2, 0) AS race_id", "id AS result_id", "timestamp'2021-03-21 10:00:00' AS loaded")
+        stored = write_processed(spark, rows, layout, "results", ["race_id"])
+        assert stored.select("race_id", "result_id", "loaded").exceptAll(rows).isEmpty() and stored.count() == count
+    files = list((tmp_path / "lake/processed/results").glob("race_id=*/*"))
+    assert len(files) == 20 and all(pq.read_metadata(f).created_by.startswith("parquet-cpp") for f in files)
+    assert (tmp_path / "lake/processed/results/_SUCCESS").exists()
+
+
+def test_a_failed_load_leaves_no_partial_table(spark, tmp_path):
+    layout = Layout(str(tmp_path / "lake"), processed_db="failed_loads")
+    rows = spark.range(20).selectExpr("id AS race_id", "id AS result_id")
+    write_processed(spark, rows, layout, "results", ["race_id"])
+    broken = rows.withColumn("result_id",
+                             F.when(F.col("race_id") < 19, F.col("result_id")).otherwise(F.raise_error(F.lit("broken row")).cast("long")))
+    with pytest.raises(PySparkException):
+        write_processed(spark, broken, layout, "results", ["race_id"])
+    assert not spark.catalog.tableExists("failed_loads.results")
+    assert not (tmp_path / "lake/processed/results/_SUCCESS").exists()
