@@ -1,9 +1,9 @@
-"""A toxicity classifier trained without hand labels.
+"""A toxicity classifier trained on the votes of simple rules, and on known labels where there are any.
 
 Many weak voters look at each text: word lists of insults and threats in four languages, patterns of
 their use, ways of writing that go with a quarrel, and signs of a clean text. A generative label model estimates from the votes on all documents
 how often texts are toxic, how each voter behaves on either kind, and which voters repeat each other; its
-posterior labels train a linear classifier on the texts' words, which also finds words that no list has.
+posterior labels, or the known ones, train a linear classifier on the texts' words, which also finds words that no list has.
 """
 
 from __future__ import annotations
@@ -184,10 +184,13 @@ def fit(posterior: np.ndarray, present: np.ndarray, words: np.ndarray, steps: in
     return Model(words, np.where(np.abs(theta[:-1]) < 0.1, 0, theta[:-1]), float(theta[-1]))
 
 
-def learn(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Model:
+def learn(docs: DataFrame, fit_docs: int = FIT_DOCS, labels: DataFrame | None = None) -> Model:
     """Estimates the label model on the votes of all documents, and fits the classifier on about ``fit_docs``
     texts with toxic votes and as many without. Of each of these, the driver sees only which telling words it has.
 
+    ``labels`` (``doc_id, toxic``) may say of some documents what they are; about twice ``fit_docs`` of them take part,
+    with that label. Other texts without toxic votes are then left out: they can hold insults that no voter knows.
+
     Null and empty texts get no votes. Rows that share a ``doc_id`` all vote, and may all be drawn.
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +200,10 @@ def learn(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Model:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in ww.words_of(batch.column("text"), ww.LETTERS):
-                likely = posterior[np.searchsorted(patterns, batch.column("votes").to_numpy()[words.first:words.first + len(words.counts)])]
+                rows = slice(words.first, words.first + len(words.counts))
+                likely = posterior[np.searchsorted(patterns, batch.column("votes").to_numpy()[rows])]
+                known = batch.column("toxic").to_numpy(zero_copy_only=False)[rows]
+                likely = np.where(np.isnan(known), likely, known)
                 own = [np.unique(words.hashes[a:b]).view(np.int64) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
                 yield pa.record_batch([pa.array(likely), pa.array(own, pa.list_(pa.int64()))], names=["posterior", "words"])
 
@@ -209,10 +215,17 @@ def learn(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Model:
     posterior = label_posteriors(patterns, counts)
     against = 1 << len(VOTERS) - 1
     suspect = (patterns > 0) & (patterns != against)
+    if labels is None:
+        voted, known, clean = voted.withColumn("toxic", F.lit(None).cast("double")), 0, 0
+    else:
+        labels = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("double")).alias("toxic"))
+        voted = voted.join(labels, "doc_id", "left")
+        known, clean = voted.agg(F.count("toxic"), F.count_if(F.col("toxic") == 0)).first()
     chosen = voted.where(
-        F.when(~F.col("votes").isin(0, against), drawn("doc_id", int(counts[suspect].sum()), fit_docs))
-        .otherwise(drawn("doc_id", int(counts[~suspect].sum()), fit_docs))).dropDuplicates(["doc_id"])
-    described = docs.join(F.broadcast(chosen), "doc_id").select("votes", "text").mapInArrow(describe, "posterior double, words array<long>").checkpoint()
+        F.when(F.col("toxic").isNotNull(), drawn("doc_id", known, 2 * fit_docs))
+        .when(~F.col("votes").isin(0, against), drawn("doc_id", int(counts[suspect].sum()), fit_docs))
+        .otherwise(F.lit(not clean) & drawn("doc_id", int(counts[~suspect].sum()), fit_docs))).dropDuplicates(["doc_id"])
+    described = docs.join(F.broadcast(chosen), "doc_id").select("votes", "toxic", "text").mapInArrow(describe, "posterior double, words array<long>").checkpoint()
     words = telling_words(described)
     if not words:
         return Model(np.zeros(1, np.uint64), np.zeros(1), -5.0)
@@ -246,5 +259,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity score of every document; one of three folds takes no part in the learning."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     held_out = in_fold("doc_id", 3, 1)
-    return score_toxicity(docs, learn(docs.where(~held_out))).select(
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
+    return score_toxicity(docs, learn(docs.where(~held_out), labels=labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
