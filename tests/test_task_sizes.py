@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.layout import Layout
 from pitwall.operators import current
-from pitwall.plans import deliveries, laps, race_traces
+from pitwall.plans import deliveries, laps, quality, race_traces
 from pitwall.plans.processed import RESULT_COLUMNS
 
 
@@ -42,3 +42,11 @@ def test_latest_results_are_picked_in_bounded_tasks(spark, tmp_path, monkeypatch
     rows = spark.range(1000).withColumns(columns | {"resultId": F.col("id"), "raceId": F.col("id") % 9, "file_date": F.lit("2021-03-21")})
     merged = deliveries.merge_results_deliveries(spark, rows, Layout(str(tmp_path)))
     assert merged.count() == 1000 and merged.rdd.getNumPartitions() >= 20
+
+
+def test_feeds_are_profiled_in_bounded_tasks_with_one_shuffle(lap_times, monkeypatch):
+    monkeypatch.setattr(current, "TASK_ROWS", 100)
+    profile = quality.feed_profile("lap_times", lap_times.unionAll(lap_times.limit(7)), {})
+    assert tuple(profile.first()) == ("lap_times", 4007, 7, 0, 0, 0)
+    shuffles = [line for line in profile._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(raceId" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
