@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.layout import Layout
-from pitwall.operators.current import latest_per_key
+from pitwall.operators.current import dealt, latest_per_key
 from pitwall.sources.versions import read_newest, write_newest
 
 KEYS = {"circuits": ["circuit_id"], "races": ["race_id"], "constructors": ["constructor_id"], "drivers": ["driver_id"],
@@ -51,7 +51,7 @@ def load_current_tables(spark: SparkSession, feeds: dict[str, DataFrame], layout
     """Replace each table by the current rows of its feed (processed columns), without deliveries taken back."""
     gone = sorted(taken_back(spark, layout))
     return _each(feeds, lambda name, rows: write_newest(
-        spark, latest_per_key(rows.where(~F.col("file_date").isin(gone)), KEYS[name]), layout.processed_path(name)))
+        spark, latest_per_key(dealt(rows.where(~F.col("file_date").isin(gone)), *KEYS[name]), KEYS[name]), layout.processed_path(name)))
 
 
 def load_delivery(spark: SparkSession, feeds: dict[str, DataFrame], layout: Layout, file_date: str) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.layout import Layout
 from pitwall.operators import current
-from pitwall.plans import deliveries, laps, quality, race_traces
+from pitwall.plans import deliveries, laps, quality, race_traces, rollback
 from pitwall.plans.processed import RESULT_COLUMNS
 
 
@@ -50,3 +50,10 @@ def test_feeds_are_profiled_in_bounded_tasks_with_one_shuffle(lap_times, monkeyp
     assert tuple(profile.first()) == ("lap_times", 4007, 7, 0, 0, 0)
     shuffles = [line for line in profile._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(raceId" in line]
     assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+
+
+def test_current_tables_are_loaded_in_bounded_tasks(spark, tmp_path, lap_times, monkeypatch):
+    monkeypatch.setattr(current, "TASK_ROWS", 100)
+    laps_held = lap_times.withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
+    stored = rollback.load_current_tables(spark, {"lap_times": laps_held}, Layout(str(tmp_path)))["lap_times"]
+    assert stored.count() == 4000 and len(stored.inputFiles()) >= 40
