@@ -7,6 +7,7 @@ from pitwall.layout import Layout
 from pitwall.operators import current
 from pitwall.plans import deliveries, laps, quality, race_traces, rollback
 from pitwall.plans.processed import RESULT_COLUMNS
+from pitwall.streaming import deliveries as deliveries_stream
 
 
 @pytest.fixture
@@ -23,6 +24,14 @@ def test_more_rows_get_more_tasks(spark, lap_times, monkeypatch):
     assert tasks.agg(F.sum("count"), F.max("count") < 400).first() == (4000, True)
 
 
+def test_slower_laps_are_dropped_before_the_shuffle(lap_times):
+    laps_held = lap_times.withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
+    records = deliveries_stream._record_rows(laps_held.withColumn("milliseconds", F.col("milliseconds") + F.col("lap")))
+    assert records.count() == 200 and records.where("lap != 1").isEmpty()
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("hashpartitioning(race_id")
+
+
 @pytest.mark.parametrize("job", [laps.position_changes, laps.lap_time_consistency])
 def test_work_per_car_keeps_the_tasks(lap_times, monkeypatch, job):
     monkeypatch.setattr(current, "TASK_ROWS", 100)
