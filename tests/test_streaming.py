@@ -63,6 +63,17 @@ def test_race_progress_counts_each_lap_once(spark, tmp_path):
             row.last_position) == (3, 199000, 99000, 3, 1)
 
 
+def test_a_batch_of_laps_reads_no_earlier_batch(spark, tmp_path):
+    landing, layout = tmp_path / "landing", Layout(str(tmp_path / "lake"))
+    land(landing, "lap_times", "2021-03-21", "1,1,1,3,1:40.000,100000\n")
+    run(streams.lap_progress_stream(spark, str(landing), layout))
+    # Made up for the test: a file that nobody can read, among the laps of the first batch.
+    (tmp_path / "lake" / "_state" / "race_progress_laps" / "batch_id=0" / "broken.parquet").write_text("not a table")
+    land(landing, "lap_times", "2021-04-11", "1,1,2,2,1:39.000,99000\n")
+    run(streams.lap_progress_stream(spark, str(landing), layout))
+    assert spark.read.parquet(f"{layout.state_path('race_progress_laps')}/batch_id=1").count() == 1
+
+
 def test_lap_batches_run_again_change_nothing_else(spark, tmp_path):
     landing, layout = tmp_path / "landing", Layout(str(tmp_path / "lake"))
     jobs = ((streams.lap_progress_stream, streams.read_race_progress, "race_progress"),

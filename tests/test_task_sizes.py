@@ -24,6 +24,11 @@ def test_more_rows_get_more_tasks(spark, lap_times, monkeypatch):
     assert tasks.agg(F.sum("count"), F.max("count") < 400).first() == (4000, True)
 
 
+def test_the_number_of_tasks_can_be_limited(lap_times, monkeypatch):
+    monkeypatch.setattr(current, "TASK_ROWS", 10)
+    assert current.dealt(lap_times, "raceId", most=7).rdd.getNumPartitions() == 7
+
+
 def test_slower_laps_are_dropped_before_the_shuffle(lap_times):
     laps_held = lap_times.withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
     records = deliveries_stream._record_rows(laps_held.withColumn("milliseconds", F.col("milliseconds") + F.col("lap")))
